@@ -54,7 +54,7 @@ def plain_decimal(text: Column | str) -> Column:
     """The number in a text cell after trimming, if it is a plain decimal (optional
     sign, digits, optional fraction); NULL for blanks and anything else. Never fails."""
     text = F.col(text) if isinstance(text, str) else text
-    trimmed = F.trim(text)
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
     ok = trimmed.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
     return F.when(ok, trimmed.try_cast("double"))
 
