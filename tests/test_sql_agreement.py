@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import history, profiling, scores
+from quarry.plans import feature_store, features, history, profiling, sampling, scores, webhooks
 from tests.conftest import assert_same, duck
 
 CASES = {
@@ -43,6 +43,26 @@ CASES = {
     "value_frequencies": (profiling.value_frequencies, profiling.VALUE_FREQUENCIES_SQL),
     "correlation_matrix": (profiling.correlation_matrix, profiling.CORRELATION_MATRIX_SQL),
     "duplicate_rows": (profiling.duplicate_rows, profiling.DUPLICATE_ROWS_SQL),
+    "churn_bronze_audit": (features.churn_bronze_audit, features.CHURN_BRONZE_AUDIT_SQL),
+    "churn_encode_silver": (features.churn_encode_silver, features.CHURN_ENCODE_SILVER_SQL),
+    "conditional_update": (features.conditional_update, features.CONDITIONAL_UPDATE_SQL),
+    "total_charges_cast": (features.total_charges_cast, features.TOTAL_CHARGES_CAST_SQL),
+    "impute_constant": (features.impute_constant, features.IMPUTE_CONSTANT_SQL),
+    "one_hot_encode": (features.one_hot_encode, features.ONE_HOT_ENCODE_SQL),
+    "label_encode": (features.label_encode, features.LABEL_ENCODE_SQL),
+    "impute_median": (features.impute_median, features.IMPUTE_MEDIAN_SQL),
+    "column_transform": (features.column_transform, features.COLUMN_TRANSFORM_SQL),
+    "shuffle_rows": (sampling.shuffle_rows, sampling.SHUFFLE_ROWS_SQL),
+    "split_shuffled_cuts": (sampling.split_shuffled_cuts, sampling.SPLIT_SHUFFLED_CUTS_SQL),
+    "except_distinct": (sampling.except_distinct, sampling.EXCEPT_DISTINCT_SQL),
+    "head_rows": (sampling.head_rows, sampling.HEAD_ROWS_SQL),
+    "regression_error": (sampling.regression_error, sampling.REGRESSION_ERROR_SQL),
+    "parse_model_events": (webhooks.parse_model_events, webhooks.PARSE_MODEL_EVENTS_SQL),
+    "churn_feature_table_create": (feature_store.churn_feature_table_create,
+                                   feature_store.CHURN_FEATURE_TABLE_CREATE_SQL),
+    "churn_feature_upsert": (feature_store.churn_feature_upsert, feature_store.CHURN_FEATURE_UPSERT_SQL),
+    "churn_feature_key_lookup": (feature_store.churn_feature_key_lookup,
+                                 feature_store.CHURN_FEATURE_KEY_LOOKUP_SQL),
 }
 
 
