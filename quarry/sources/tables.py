@@ -31,9 +31,17 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by
     writer.save(path)
 
 
+# Timestamps in CSV copies keep microseconds and the UTC offset.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write CSV with a header row and no index column, replacing the target."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write CSV with a header row and no index column, replacing the target.
+    Leading and trailing spaces of text are kept and timestamps keep microseconds,
+    so reading the copy back with the same schema gives the same rows."""
+    (df.write.mode("overwrite").option("header", True)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path))
 
 
 def read_csv_named(spark: SparkSession, path: str, schema: T.StructType, header: bool = False) -> DataFrame:
@@ -41,7 +49,8 @@ def read_csv_named(spark: SparkSession, path: str, schema: T.StructType, header:
 
     Names may hold spaces; nothing is inferred.
     """
-    return spark.read.schema(schema).option("header", header).option("enforceSchema", True).csv(path)
+    return (spark.read.schema(schema).option("header", header).option("enforceSchema", True)
+            .option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import feature_store, features, history, profiling, sampling, scores, webhooks
+from quarry.plans import feature_store, features, history, profiling, sampling, scores, shell_pipeline, webhooks
 from tests.conftest import assert_same, duck
 
 CASES = {
@@ -63,6 +63,12 @@ CASES = {
     "churn_feature_upsert": (feature_store.churn_feature_upsert, feature_store.CHURN_FEATURE_UPSERT_SQL),
     "churn_feature_key_lookup": (feature_store.churn_feature_key_lookup,
                                  feature_store.CHURN_FEATURE_KEY_LOOKUP_SQL),
+    "abalone_prepare_features": (shell_pipeline.abalone_prepare_features,
+                                 shell_pipeline.ABALONE_PREPARE_FEATURES_SQL),
+    "abalone_feature_table_create": (shell_pipeline.abalone_feature_table_create,
+                                     shell_pipeline.ABALONE_FEATURE_TABLE_CREATE_SQL),
+    "abalone_split_store": (shell_pipeline.abalone_split_store, shell_pipeline.ABALONE_SPLIT_STORE_SQL),
+    "abalone_training_set": (shell_pipeline.abalone_training_set, shell_pipeline.ABALONE_TRAINING_SET_SQL),
 }
 
 
