@@ -7,6 +7,7 @@ repeated keys sits beside them in ``odd``.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -62,6 +63,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     return v
 
 
