@@ -4,6 +4,10 @@ The model is built once per task by a caller-supplied factory that receives the
 inference config, then called on Arrow batches of text through an iterator
 Pandas UDF, so loading cost is paid per task rather than per row and rows cross
 the JVM boundary in columnar batches.
+
+This module is shipped to executors by value, so they need no installed copy of
+the library; a caller's own factory must be importable on the executors or be
+registered the same way.
 """
 
 from __future__ import annotations
@@ -11,10 +15,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A loaded model: takes a list of texts, returns one result mapping per text.
 TextModel = Callable[[Sequence[str]], Sequence[Mapping[str, Any]]]
 ModelFactory = Callable[[Mapping[str, Any]], TextModel]

@@ -15,7 +15,9 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "quarry") -> SparkSession:
-    """A session with the settings the library assumes: UTC, AQE on, no UI."""
+    """A session with the settings the library assumes: UTC, AQE on, no UI, and
+    RocksDB for streaming state, which keeps large de-duplication state off the
+    JVM heap."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -24,6 +26,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

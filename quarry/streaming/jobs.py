@@ -59,6 +59,9 @@ DELIVERIES_SCHEMA = T.StructType([
 # the first delivery (they carry the same arrival time), so the state can be
 # dropped after it.
 DEDUP_HORIZON = "7 days"
+# Tasks writing one scoring day in a micro-batch: few files per day, and a busy
+# day is still spread over several tasks.
+DAY_WRITERS = 4
 # Buckets of the registry stage table; a micro-batch rewrites only the buckets of
 # the models it touched.
 STAGE_BUCKETS = 64
@@ -97,7 +100,8 @@ def ingest_scores(stream: DataFrame, table: str, quarantine: str, checkpoint: st
     """Write good rows once per score id to ``table`` partitioned by UTC scoring day,
     and rows without a two-element probability to ``quarantine``."""
     deduped = first_delivery(stream)
-    good = deduped.where(good_probability(F.col("probability"))).withColumn("day", utc_day("scored_at"))
+    good = (deduped.where(good_probability(F.col("probability"))).withColumn("day", utc_day("scored_at"))
+            .repartition(F.col("day"), F.pmod(F.xxhash64("score_id"), F.lit(DAY_WRITERS))))
     bad = deduped.where(~good_probability(F.col("probability")))
     run_to_end(good.writeStream.format("parquet").partitionBy("day").option("path", table)
                .option("checkpointLocation", f"{checkpoint}/table"))
