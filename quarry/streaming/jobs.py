@@ -14,8 +14,9 @@ checkpoint, so a restart resumes where the last committed micro-batch ended:
   model bucket, and only the buckets it touched are recomputed and replaced in
   the stage table;
 - webhook router: each micro-batch is parsed, malformed payloads quarantined,
-  re-deliveries dropped against the ids routed by earlier batches, and matches
-  with active subscriptions written to a folder sink.
+  re-deliveries dropped against the ids routed by earlier batches within a
+  horizon (stored by day, so older days are pruned), and matches with active
+  subscriptions written to a folder sink.
 
 ``foreachBatch`` writes go to folders named by batch id and are overwritten when
 a batch is replayed, which makes them idempotent.
@@ -65,6 +66,9 @@ DAY_WRITERS = 4
 # Buckets of the registry stage table; a micro-batch rewrites only the buckets of
 # the models it touched.
 STAGE_BUCKETS = 64
+# Days a webhook id is remembered: a re-delivery arrives within this time of the
+# first delivery, so older routed ids are not read again.
+REDELIVERY_HORIZON_DAYS = 7
 # Subscription rows broadcast to the router's join; above this the join shuffles.
 BROADCAST_SUBSCRIPTIONS = 1_000_000
 
@@ -239,22 +243,26 @@ def route_webhooks(stream: DataFrame, subscriptions: DataFrame, out: str, quaran
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_events(batch).withColumn("webhook_id", webhook_id(F.col("body")))
+        parsed = parse_events(batch).withColumn("webhook_id", webhook_id(F.col("body"))).persist()
         parsed.where("malformed").write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         valid = parsed.where(~F.col("malformed"))
         keyed = valid.where(F.col("webhook_id").isNotNull())
         first = keyed.groupBy("webhook_id").agg(F.min(F.struct("received_at", "delivery_id")).alias("_first"))
         earliest = keyed.join(first, "webhook_id").where(
             F.struct("received_at", "delivery_id") == F.col("_first")).drop("_first")
-        try:
-            earlier = spark.read.option("basePath", seen).parquet(seen).where(F.col("batch_id") < batch_id)
+        oldest = keyed.agg(F.min(utc_day("received_at"))).first()[0]
+        if oldest is not None and batch_id > 0:
+            # Ids routed by earlier batches within the horizon before this batch's
+            # oldest delivery; older days are pruned by their partition folders.
+            earlier = (spark.read.option("basePath", seen).parquet(seen)
+                       .where((F.col("batch_id") < batch_id)
+                              & (F.col("day") >= F.date_sub(F.lit(oldest), REDELIVERY_HORIZON_DAYS))))
             earliest = earliest.join(earlier.select("webhook_id"), "webhook_id", "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-        earliest.select("webhook_id").write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
+        (earliest.select("webhook_id", utc_day("received_at").alias("day"))
+         .write.mode("overwrite").partitionBy("day").parquet(f"{seen}/batch_id={batch_id}"))
         routed = earliest.unionByName(valid.where(F.col("webhook_id").isNull()))
         match_subscriptions(routed, subs, small).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        parsed.unpersist()
 
     run_to_end(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
 

@@ -55,3 +55,22 @@ def test_stage_stream_restart_keeps_result(spark, odd_dir):
         return sorted(spark.read.parquet(f"{base}/stages").select("model_name", "version", "stage").collect())
 
     assert run() == run()
+
+
+def test_router_over_two_batches_equals_batch(spark, odd_dir):
+    """Deliveries arrive as two files in received order; re-deliveries whose first
+    delivery came in the earlier batch are still dropped."""
+    from pyspark.sql import functions as F
+    base = work_dir(spark, "router-two-batches")
+    deliveries = spark.read.parquet(f"{odd_dir}/webhook_deliveries.parquet")
+    cut = deliveries.approxQuantile("delivery_id", [0.5], 0.0)[0]
+    deliveries.where(F.col("delivery_id") <= cut).coalesce(1).write.parquet(f"{base}/in/a")
+    deliveries.where(F.col("delivery_id") > cut).coalesce(1).write.parquet(f"{base}/in/b")
+    stream = (spark.readStream.schema(J.DELIVERIES_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(f"{base}/in"))
+    subs = spark.read.parquet(f"{odd_dir}/webhook_subscriptions.parquet")
+    J.route_webhooks(stream, subs, f"{base}/routed", f"{base}/quarantine", f"{base}/seen", f"{base}/checkpoint")
+    batches = spark.read.parquet(f"{base}/routed").select("batch_id").distinct().count()
+    got = spark.read.parquet(f"{base}/routed").select(*J.ROUTED_COLUMNS).toPandas()
+    assert batches == 2
+    assert_same(got, duck(odd_dir).execute(J.REGISTRY_WEBHOOK_ROUTER_STREAM_SQL).df())
