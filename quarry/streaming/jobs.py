@@ -8,8 +8,8 @@ checkpoint, so a restart resumes where the last committed micro-batch ended:
   partitioned by scoring day (exactly once through the sink's commit log), with
   bad rows sent to a quarantine sink;
 - prediction monitor: the same de-duplication feeding a streaming aggregation
-  per model version and scoring day, whose complete result replaces the table
-  each micro-batch;
+  per model version and scoring day; each micro-batch records only the keys it
+  changed, and readers take the latest counts per key;
 - registry stages: each micro-batch is appended to an event log partitioned by
   model bucket, and only the buckets it touched are recomputed and replaced in
   the stage table;
@@ -147,20 +147,30 @@ def monitor_rates(counts: DataFrame) -> DataFrame:
 
 
 def monitor_scores(stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Keep ``table`` equal to the monitor result of everything read so far. The result
-    has one row per model version and day, so each micro-batch rewrites it whole."""
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        monitor_rates(batch).write.mode("overwrite").parquet(table)
+    """Record the monitor counts of every model version and day that a micro-batch
+    changed, in the batch's own folder below ``table`` (update mode: only changed
+    keys). ``current_monitor`` reads the latest counts per key."""
+    def record(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-    run_to_end(monitor_counts(stream).writeStream.outputMode("complete").foreachBatch(replace)
+    run_to_end(monitor_counts(stream).writeStream.outputMode("update").foreachBatch(record)
                .option("checkpointLocation", checkpoint))
 
 
+def current_monitor(spark: SparkSession, table: str) -> DataFrame:
+    """Latest counts per model version and day across the recorded batches, as rates."""
+    recorded = spark.read.option("basePath", table).parquet(table)
+    counts = [c for c in recorded.columns if c not in MONITOR_KEYS and c != "batch_id"]
+    latest = recorded.groupBy(*MONITOR_KEYS).agg(
+        F.max_by(F.struct(*counts), F.col("batch_id")).alias("c"))
+    return monitor_rates(latest.select(*MONITOR_KEYS, "c.*"))
+
+
 def score_monitor_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row count, positive rate and accuracy per model version and scoring day."""
     base = work_dir(spark, "scores-monitor")
     monitor_scores(file_stream(spark, sf_dir, "churn_scores", SCORES_SCHEMA), f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table")
+    return current_monitor(spark, f"{base}/table")
 
 
 # --- registry stages ----------------------------------------------------------------------

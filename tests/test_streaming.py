@@ -74,3 +74,19 @@ def test_router_over_two_batches_equals_batch(spark, odd_dir):
     got = spark.read.parquet(f"{base}/routed").select(*J.ROUTED_COLUMNS).toPandas()
     assert batches == 2
     assert_same(got, duck(odd_dir).execute(J.REGISTRY_WEBHOOK_ROUTER_STREAM_SQL).df())
+
+
+def test_monitor_over_two_batches_equals_batch(spark, odd_dir):
+    """Predictions arrive as two files; counts of keys touched by both batches add up."""
+    from pyspark.sql import functions as F
+    base = work_dir(spark, "monitor-two-batches")
+    scores = spark.read.parquet(f"{odd_dir}/churn_scores.parquet")
+    cut = scores.approxQuantile("score_id", [0.5], 0.0)[0]
+    scores.where(F.col("score_id") <= cut).coalesce(1).write.parquet(f"{base}/in/a")
+    scores.where(F.col("score_id") > cut).coalesce(1).write.parquet(f"{base}/in/b")
+    stream = (spark.readStream.schema(J.SCORES_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(f"{base}/in"))
+    J.monitor_scores(stream, f"{base}/table", f"{base}/checkpoint")
+    assert spark.read.parquet(f"{base}/table").select("batch_id").distinct().count() == 2
+    got = J.current_monitor(spark, f"{base}/table").toPandas()
+    assert_same(got, duck(odd_dir).execute(J.SCORE_MONITOR_STREAM_SQL).df())
