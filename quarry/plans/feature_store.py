@@ -3,8 +3,8 @@ quarantine for bad keys, and merging attribute changes into a keyed table.
 
 Key validation and merging are aggregations keyed by ``customerID`` with map-side
 partial aggregation, so a customer with millions of repeated rows is collapsed
-before the shuffle. Where rows must be joined back to their key's verdict, the
-verdict table has one row per key and AQE's skew-join handling splits a hot key's
+before the shuffle. Where rows must be joined back to their key's conflict check,
+the check table has one row per key and AQE's skew-join handling splits a hot key's
 partition instead of sending it to one task.
 """
 
@@ -61,12 +61,12 @@ def split_by_key(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     remaining rows still differ, and a NULL key, send all their rows to quarantine.
     Accepted has one row per key."""
     distinct = df.distinct()
-    verdict = (distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-               .select(key, (F.col("_rows") > 1).alias("_conflict")))
-    judged = distinct.join(verdict, key, "left").withColumn(
+    checks = (distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+              .select(key, (F.col("_rows") > 1).alias("_conflict")))
+    checked = distinct.join(checks, key, "left").withColumn(
         "_conflict", F.coalesce(F.col("_conflict"), F.lit(True)) | F.col(key).isNull())
-    return (judged.where(~F.col("_conflict")).drop("_conflict"),
-            judged.where(F.col("_conflict")).drop("_conflict"))
+    return (checked.where(~F.col("_conflict")).drop("_conflict"),
+            checked.where(F.col("_conflict")).drop("_conflict"))
 
 
 def feature_columns(bronze: DataFrame) -> list[str]:

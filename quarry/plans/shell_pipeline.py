@@ -24,8 +24,8 @@ from quarry.operators.ordering import row_index
 from quarry.session import unique_name, work_dir
 from quarry.sources.tables import overwrite_table, publish_table, read_csv_named, read_table, write_csv
 
-# Column names as the shell survey delivers them, in stored order.
-SURVEY_NAMES = ["Specimen id", "Sex", "Length", "Diameter", "Height", "Whole weight", "Shucked weight",
+# Column names as the shell measurements are delivered, in stored order.
+DELIVERED_NAMES = ["Specimen id", "Sex", "Length", "Diameter", "Height", "Whole weight", "Shucked weight",
                 "Viscera weight", "Shell weight", "Rings", "Station", "Collected at"]
 MEASURES = ["length", "diameter", "height", "whole_weight", "shucked_weight", "viscera_weight", "shell_weight"]
 SEXES = ["F", "I", "M"]
@@ -45,7 +45,7 @@ def normalized_name(name: str) -> str:
 
 # --- ingest ----------------------------------------------------------------------
 
-def name_columns(df: DataFrame, names: Sequence[str] = SURVEY_NAMES) -> DataFrame:
+def name_columns(df: DataFrame, names: Sequence[str] = DELIVERED_NAMES) -> DataFrame:
     """Give the columns the declared names by position, then lower-case them with
     spaces as underscores, and store rings as a double."""
     if len(names) != len(df.columns):

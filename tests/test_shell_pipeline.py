@@ -17,7 +17,7 @@ def test_ingest_csv_copy_reads_back_the_same_rows(spark, odd_dir):
     base = work_dir(spark, "shells")
     raw = read_table(spark, odd_dir, "shell_measures")
     stored = sp.ingest(raw, f"{base}/csv", f"{base}/table")
-    assert stored.columns == [sp.normalized_name(n) for n in sp.SURVEY_NAMES]
+    assert stored.columns == [sp.normalized_name(n) for n in sp.DELIVERED_NAMES]
     assert stored.count() == raw.count()
     back = sp.read_csv_copy(spark, f"{base}/csv", stored.schema)
     assert canonical(back.toPandas()) == canonical(stored.toPandas())
