@@ -32,8 +32,10 @@ from quarry.operators.ordering import row_index, running_totals
 KEY = pr.KEY
 # Widest one-hot vector a column may produce.
 MAX_VOCABULARY = 10_000
-# Code tables with at most this many values become a literal map in the plan.
-MAP_CODES = 5_000
+# Code tables with at most this many values become a literal map in the plan;
+# a map of thousands of literals is slow to analyse and compile, so larger
+# tables are joined instead.
+MAP_CODES = 64
 # Larger code tables with at most this many values are broadcast to every task.
 BROADCAST_CODES = 200_000
 
