@@ -195,7 +195,7 @@ def embedding_duplicates(vectors: DataFrame, least: float = 0.93, shard: int = S
     # Centres for the spaces that need more than one shard, from a bounded sample.
     large = {r[0]: r[1] for r in distinct.groupBy("space").count().where(F.col("count") > shard).collect()}
     sample = (bounded_sample(distinct.where(F.col("space").isin(list(large))).withColumn("doc_id", F.col("node")), "space", CENTRE_SAMPLE)
-              .select("space", "v").toPandas().sort_values(["space", "v"]) if large else None)
+              .select("space", "v").toArrow().to_pandas().sort_values(["space", "v"]) if large else None)
     centres = {s: cluster_centres(unit_rows(list(rows["v"])), -(-large[s] // shard) + 1) for s, rows in sample.groupby("space")} if large else {}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ from quarry.llm.words import LOWER, Texts, text_slices
 from quarry.sources.tables import read_table
 
 #: Documents learned from, at most, shared evenly among the languages.
-TRAINING_ROWS = 4_000
+TRAINING_ROWS = 3_000
 BUCKETS = 4096
 STEPS, PENALTY = 300, 1e-4
 UNKNOWN = "und"
@@ -96,13 +96,14 @@ class LanguageModel:
 
 def _machine(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
     """A linear support vector machine (squared hinge loss) by accelerated descent."""
-    share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum()))
-    w, v, bias, drift = np.zeros(x.shape[1]), np.zeros(x.shape[1]), 0.0, 0.0
-    rate = 0.5 / (1 + (share * (x**2).sum(axis=1)).sum())
+    share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())).astype(np.float32)
+    y = y.astype(np.float32)
+    w, v, bias, drift = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32), np.float32(0), np.float32(0)
+    rate = np.float32(0.5) / (1 + (share * np.einsum("ij,ij->i", x, x)).sum())
     for step in range(STEPS):
         slack = np.maximum(0, 1 - y * (x @ v + drift)) * y * share
-        new_w, new_bias = v + rate * 2 * (slack @ x - PENALTY * v), drift + rate * 2 * slack.sum()
-        pace = step / (step + 3)
+        new_w, new_bias = v + rate * 2 * (slack @ x - np.float32(PENALTY) * v), drift + rate * 2 * slack.sum()
+        pace = np.float32(step / (step + 3))
         v, drift = new_w + pace * (new_w - w), new_bias + pace * (new_bias - bias)
         w, bias = new_w, new_bias
     return w, bias
@@ -118,14 +119,14 @@ def fit(counts: np.ndarray, langs: np.ndarray) -> LanguageModel:
         members.setdefault(FAMILY_OF.get(lang, lang), []).append(lang)
     families = sorted(members)
     pairs = [p for f in families for p in combinations(members[f], 2)]
-    scale = 1 / np.sqrt((counts**2).mean(axis=0) + 1e-7)
-    x = counts * scale / np.sqrt(counts.shape[1])
+    scale = (1 / np.sqrt(np.einsum("ij,ij->j", counts, counts) / len(counts) + 1e-7) / np.sqrt(counts.shape[1])).astype(np.float32)
+    x = counts * scale
     of = np.array([FAMILY_OF.get(lang, lang) for lang in langs])
     fitted = [_machine(x, np.where(of == f, 1.0, -1.0)) for f in families]
     for a, b in pairs:
         rows = (langs == a) | (langs == b)
         fitted.append(_machine(x[rows], np.where(langs[rows] == a, 1.0, -1.0)))
-    weights = np.column_stack([w * scale / np.sqrt(counts.shape[1]) for w, _ in fitted]).astype(np.float32)
+    weights = np.column_stack([w * scale for w, _ in fitted]).astype(np.float32)
     return LanguageModel(families, members, pairs, weights, np.array([b for _, b in fitted]))
 
 
@@ -144,7 +145,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     ship_package(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     rows = bounded_sample(rows.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL").where(~held_out()), "lang", TRAINING_ROWS)
-    found = rows.select("lang", "text").mapInArrow(_shares, "lang string, x binary").toPandas().sort_values(["lang", "x"])
+    found = rows.select("lang", "text").mapInArrow(_shares, "lang string, x binary").toArrow().to_pandas().sort_values(["lang", "x"])
     x = np.frombuffer(b"".join(found["x"]), dtype=np.float16).reshape(-1, BUCKETS).astype(np.float32)
     return fit(x, found["lang"].to_numpy(dtype=object))
 

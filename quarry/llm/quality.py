@@ -173,7 +173,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame) -> AdditiveModel:
     text scores 0.5."""
     ship_package(docs.sparkSession)
     rows = (labelled_texts(docs, labels, "quality", TRAINING_ROWS).select("y", "weight", "text")
-            .mapInArrow(_feature_rows, "y int, weight double, x binary").toPandas().sort_values(["x", "y"]))
+            .mapInArrow(_feature_rows, "y int, weight double, x binary").toArrow().to_pandas().sort_values(["x", "y"]))
     x = np.frombuffer(b"".join(rows["x"]), dtype=np.float64).reshape(-1, len(FEATURES))
     return fit(x, rows["y"].to_numpy(np.float64), rows["weight"].to_numpy(np.float64))
 
