@@ -20,6 +20,7 @@ Fitting is an aggregation, never a scan on the driver:
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -30,31 +31,24 @@ from quarry.operators import profile as pr
 from quarry.operators.ordering import row_index, running_totals
 
 KEY = pr.KEY
-# Widest one-hot vector a column may produce.
-MAX_VOCABULARY = 10_000
 # Code tables with at most this many values become a literal map in the plan;
 # a map of thousands of literals is slow to analyse and compile, so larger
 # tables are joined instead.
 MAP_CODES = 64
-# Larger code tables with at most this many values are broadcast to every task.
-BROADCAST_CODES = 200_000
 
 
-def sorted_vocabulary(df: DataFrame, col: str, limit: int = MAX_VOCABULARY) -> list[str]:
+def sorted_vocabulary(df: DataFrame, col: str) -> list[str]:
     """Distinct non-NULL values of ``col`` in code-point order (Spark compares
     strings by UTF-8 bytes, which is code-point order)."""
-    rows = (df.select(col).where(F.col(col).isNotNull()).distinct()
-              .orderBy(col).limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"column {col} has more than {limit} distinct values; too many for one-hot slots")
-    return [r[0] for r in rows]
+    return [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col).collect()]
 
 
 def one_hot(col: Column | str, vocabulary: Sequence[str]) -> Column:
     """An int array with one 0/1 slot per vocabulary value, 1 where the value equals
     it exactly. NULL and unseen values give all zeros; no slot is dropped."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.array(*[F.when(c == F.lit(v), F.lit(1)).otherwise(F.lit(0)) for v in vocabulary]).cast("array<int>")
+    slots = F.from_json(F.lit(json.dumps(list(vocabulary))), "array<string>")  # one constant, however many values
+    return F.transform(slots, lambda value: F.coalesce((value == c).cast("int"), F.lit(0)))
 
 
 def frequency_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -95,8 +89,6 @@ def apply_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], suffix: st
             out = out.withColumn(name, F.coalesce(F.try_element_at(lookup, F.col(c)), F.lit(float(n))))
             continue
         table = codes.where(F.col(KEY) == F.lit(c)).select(F.col("value").alias(probe), F.col("code").alias(name))
-        if n <= BROADCAST_CODES:
-            table = F.broadcast(table)
         out = (out.join(table, F.col(c) == F.col(probe), "left").drop(probe)
                   .withColumn(name, F.coalesce(F.col(name), F.lit(float(n)))))
     return out

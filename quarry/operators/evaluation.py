@@ -166,26 +166,23 @@ def pr_auc(df: DataFrame, by: Sequence[str], score: str = "score", label: str =
     return _areas(df, by, score, label).select(*by, "pr_auc")
 
 
-def roc_auc_binned(df: DataFrame, by: Sequence[str], bins: int = 1000, score: str = "score",
-                   label: str = "label") -> DataFrame:
-    """ROC AUC from scores grouped into ``bins`` equal-width bins over [0, 1].
-
-    Rows collapse to at most ``bins`` rows per group in one aggregation, so the
-    running totals run over a table whose size does not grow with the data.
+def roc_auc_quantiles(df: DataFrame, by: Sequence[str], quantiles: int = 500, score: str = "score",
+                      label: str = "label") -> DataFrame:
+    """ROC AUC from equally spaced quantiles of each class's scores.
+
+    One aggregation keeps a bounded summary per group and class. The area is the share
+    of quantile pairs in which the positive one is larger, ties as half, so its error
+    depends on the number of quantiles and not on where the scores lie. NULL when a
+    class is missing.
     """
-    by = list(by)
-    b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
-    binned = df.withColumn("_bin", b).groupBy(*by, "_bin").agg(
-        F.count_if(_pos(label)).alias("pos"), F.count_if(~_pos(label)).alias("neg"))
-    # at most ``bins`` rows per group: a window per group is bounded here
-    w = Window.partitionBy(*by).orderBy(F.col("_bin").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    cum = binned.withColumn("cum_pos", F.sum("pos").over(w))
-    sums = cum.groupBy(*by).agg(
-        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
-        F.sum(F.col("neg").cast("double") * (2 * F.col("cum_pos") - F.col("pos"))).alias("num"))
-    both = (F.col("positives") > 0) & (F.col("negatives") > 0)
-    return sums.select(*by, "positives", "negatives",
-                       F.when(both, F.col("num") / (2.0 * F.col("positives") * F.col("negatives"))).alias("roc_auc_approx"))
+    at = [(i + 0.5) / quantiles for i in range(quantiles)]
+    found = df.groupBy(*by).agg(
+        F.count_if(_pos(label)).alias("positives"), F.count_if(~_pos(label)).alias("negatives"),
+        *[F.percentile_approx(F.when(side, F.col(score)), at, 10 * quantiles).alias(name)
+          for side, name in ((_pos(label), "above"), (~_pos(label), "below"))])
+    pairs = F.aggregate("above", F.lit(0.0), lambda total, a: total + F.aggregate(
+        "below", F.lit(0.0), lambda wins, b: wins + F.when(a > b, 1.0).when(a == b, 0.5).otherwise(0.0)))
+    return found.select(*by, "positives", "negatives", (pairs / (F.size("above") * F.size("below"))).alias("roc_auc_approx"))
 
 
 def classification_report(df: DataFrame, by: Sequence[str], score: str = "score", label: str = "label",

@@ -157,14 +157,13 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     for i, (a, b) in enumerate(pairs(cols)):
         both = vals[a].isNotNull() & vals[b].isNotNull()
         xa, xb = F.when(both, vals[a]), F.when(both, vals[b])
-        aggs += [F.count_if(both).alias(f"n{i}"), F.corr(xa, xb).alias(f"r{i}"),
-                 F.var_pop(xa).alias(f"va{i}"), F.var_pop(xb).alias(f"vb{i}")]
+        aggs += [F.count_if(both).alias(f"n{i}"), F.covar_pop(xa, xb).alias(f"c{i}"),
+                 F.stddev_pop(xa).alias(f"sa{i}"), F.stddev_pop(xb).alias(f"sb{i}")]
         keys.append((i, a, b))
     wide = df.agg(*aggs)
     rows = F.array(*[F.struct(
         F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"n{i}").alias("rows"),
-        F.when((F.col(f"n{i}") >= 2) & (F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0),
-               F.col(f"r{i}")).alias("corr")) for i, a, b in keys])
+        F.when(F.col(f"n{i}") >= 2, F.try_divide(F.col(f"c{i}"), F.col(f"sa{i}") * F.col(f"sb{i}"))).alias("corr")) for i, a, b in keys])
     return _mirror(wide.select(F.inline(rows)))
 
 
@@ -192,15 +191,13 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     w, ra, rb = F.col("cnt"), F.col("ra"), F.col("rb")
     sums = ranked.groupBy("pair").agg(
         F.sum(w).alias("n"), F.sum(w * ra).alias("sa"), F.sum(w * rb).alias("sb"),
-        F.sum(w * ra * ra).alias("saa"), F.sum(w * rb * rb).alias("sbb"), F.sum(w * ra * rb).alias("sab"))
+        F.sum(w * ra * ra).alias("saa"), F.sum(w * rb * rb).alias("sbb"), F.sum(w * ra * rb).alias("sab"),
+        ((F.min(ra) < F.max(ra)) & (F.min(rb) < F.max(rb))).alias("varied"))
     n = F.col("n").cast("double")
     cov = F.col("sab") - F.col("sa") * F.col("sb") / n
     va = F.col("saa") - F.col("sa") * F.col("sa") / n
     vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    # Variances of ranks are exact multiples of 1/4 up to rounding; treat tiny ones as zero.
-    eps = F.lit(1e-9) * n * n * n
-    corr = F.when((F.col("n") >= 2) & (va > eps) & (vb > eps),
-                  F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb))))
+    corr = F.when(F.col("varied"), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(cov, F.sqrt(va) * F.sqrt(vb)))))
     names = F.array(*[F.struct(F.lit(i).alias("pair"), F.lit(a).alias("column_a"), F.lit(b).alias("column_b"))
                       for i, (a, b) in enumerate(plist)])
     grid = df.sparkSession.range(1).select(F.inline(names))

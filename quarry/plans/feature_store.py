@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quarry.operators import encoding as enc
 from quarry.plans.features import SUFFIX, subscribers, text_columns
 from quarry.session import unique_name, work_dir
-from quarry.sources.tables import overwrite_table, publish_table, read_csv_inferred, scan_path
+from quarry.sources.tables import overwrite_table, publish_table, replace_published, read_csv_inferred, scan_path
 
 KEY = "customerID"
 LABEL = "Churn"
@@ -81,6 +81,8 @@ def create_feature_table(spark: SparkSession, bronze: DataFrame, name: str, path
     feature columns of accepted keys, and create the table ``name`` at ``path`` with
     its primary key and description; conflicting and NULL keys are written to
     ``quarantine_path``. Returns ``(features, quarantine)`` as stored."""
+    if spark.catalog.tableExists(name):
+        raise ValueError(f"table {name} already exists")
     text = [c for c in text_columns(bronze) if c != KEY]
     codes = enc.frequency_codes(bronze, text)
     encoded = enc.apply_codes(bronze, codes, text, SUFFIX)
@@ -150,16 +152,15 @@ def reject_null_keys(changes: DataFrame, key: str) -> None:
         raise ValueError(f"change batch has rows with a NULL {key}")
 
 
-def upsert(spark: SparkSession, table_path: str, changes: DataFrame, key: str = KEY,
-           attributes: Sequence[str] = ATTRIBUTES) -> str:
-    """Merge ``changes`` into the table stored at ``table_path`` and store the merged
-    rows as the table's next version; returns the new version's path. A version is
-    never rewritten in place, so a failed merge leaves the table as it was."""
+def upsert(spark: SparkSession, name: str, changes: DataFrame, path: str, key: str = KEY,
+           attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """Merge ``changes`` into the stored table ``name``; returns the merged table.
+
+    The merged rows are written to the new folder ``path`` before the table points
+    there, so a failed merge leaves the table as it was."""
     reject_null_keys(changes, key)
-    merged = merge_changes(spark.read.parquet(table_path), changes, key, attributes)
-    target = f"{table_path.rstrip('/')}-merged"
-    overwrite_table(merged, target)
-    return target
+    replace_published(spark, merge_changes(spark.table(name), changes, key, attributes), name, path)
+    return spark.table(name)
 
 
 def lookup(table: DataFrame, key_value: str, key: str = KEY) -> DataFrame:
@@ -169,9 +170,10 @@ def lookup(table: DataFrame, key_value: str, key: str = KEY) -> DataFrame:
 
 def merged_attributes(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = work_dir(spark, "customer-attributes")
-    overwrite_table(attribute_table(subscribers(spark, sf_dir)), f"{base}/v0")
+    name = unique_name("churn.attributes")
+    publish_table(spark, attribute_table(subscribers(spark, sf_dir)), name, f"{base}/v0")
     changes = spark.read.parquet(f"{sf_dir.rstrip('/')}/account_updates.parquet")
-    return spark.read.parquet(upsert(spark, f"{base}/v0", changes))
+    return upsert(spark, name, changes, f"{base}/v1")
 
 
 def churn_feature_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -221,8 +221,8 @@ FROM r JOIN areas USING (model_name, model_version, split)"""
 
 
 def roc_auc_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """ROC AUC per model version from at most 1,000 score bins."""
-    return ev.roc_auc_binned(clean(spark, sf_dir), VERSION, bins=1000)
+    """ROC AUC per model version from 1,000 score quantiles, 500 of each class."""
+    return ev.roc_auc_quantiles(clean(spark, sf_dir), VERSION)
 
 
 def model_version_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:

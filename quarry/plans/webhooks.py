@@ -53,7 +53,7 @@ def parse_events(df: DataFrame, body: str = "body", stage: str = ROUTED_STAGE) -
         (~ok).alias("malformed"),
         F.when(ok, event_s).alias("event"),
         F.when(ok, name_s).alias("model_name"),
-        F.when(ok, version_s.cast("int")).alias("version"),
+        F.when(ok, version_s.try_cast("int")).alias("version"),
         F.when(ok, stage_s).alias("to_stage"),
     )
     return parsed.withColumn(
@@ -82,7 +82,7 @@ WITH j AS (
   SELECT delivery_id, NOT ok AS malformed,
          CASE WHEN ok THEN body ->> '$.event' END AS event,
          CASE WHEN ok THEN body ->> '$.model_name' END AS model_name,
-         CASE WHEN ok THEN CAST(body ->> '$.version' AS INTEGER) END AS version,
+         CASE WHEN ok THEN TRY_CAST(body ->> '$.version' AS INTEGER) END AS version,
          CASE WHEN ok THEN body ->> '$.to_stage' END AS to_stage
   FROM p
 )

@@ -74,6 +74,14 @@ def publish_table(spark: SparkSession, df: DataFrame, qualified_name: str, path:
     return spark.sql(f"SHOW TABLES IN `{schema}`") if schema else spark.sql("SHOW TABLES")
 
 
+def replace_published(spark: SparkSession, df: DataFrame, qualified_name: str, path: str, fmt: str = "parquet") -> None:
+    """Write ``df`` to the new folder ``path`` and point the external table at it. ``df``
+    may read the table itself; readers see either the old rows or the new ones."""
+    df.write.format(fmt).mode("errorifexists").save(path)
+    spark.sql(f"ALTER TABLE {_ident(qualified_name)} SET LOCATION '{_quote(path)}'")
+    spark.catalog.refreshTable(qualified_name)
+
+
 def table_properties(spark: SparkSession, qualified_name: str) -> dict[str, str]:
     rows = spark.sql(f"SHOW TBLPROPERTIES {_ident(qualified_name)}").collect()
     return {r["key"]: r["value"] for r in rows}

@@ -4,19 +4,17 @@ deliveries.
 Every source is a file stream with a declared schema, and every job keeps a
 checkpoint, so a restart resumes where the last committed micro-batch ended:
 
-- prediction ingest: watermarked de-duplication by score id, then a file sink
-  partitioned by scoring day (exactly once through the sink's commit log), with
-  bad rows sent to a quarantine sink;
-- prediction monitor: the same de-duplication feeding a streaming aggregation
-  per model version and scoring day; each micro-batch records only the keys it
-  changed, and readers take the latest counts per key;
+- prediction ingest: each micro-batch drops the ids that earlier batches stored for
+  the same scoring days, whatever their age, and writes the new rows by day; bad rows
+  go to a quarantine and are remembered in the same way;
+- prediction monitor: each micro-batch records the counts of its new rows per model
+  version and scoring day, and readers add them up;
 - registry stages: each micro-batch is appended to an event log partitioned by
   model bucket, and only the buckets it touched are recomputed and replaced in
   the stage table;
-- webhook router: each micro-batch is parsed, malformed payloads quarantined,
-  re-deliveries dropped against the ids routed by earlier batches within a
-  horizon (stored by day, so older days are pruned), and matches with active
-  subscriptions written to a folder sink.
+- webhook router: valid payloads are stored by the day of their event, which a
+  re-delivery repeats, and the matches of the days that a micro-batch touches are
+  derived anew, so the earliest delivery counts even if it arrives last.
 
 ``foreachBatch`` writes go to folders named by batch id and are overwritten when
 a batch is replayed, which makes them idempotent.
@@ -24,6 +22,8 @@ a batch is replayed, which makes them idempotent.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,21 +56,9 @@ DELIVERIES_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-# How long a delivered score id is remembered: repeats arrive within this time of
-# the first delivery (they carry the same arrival time), so the state can be
-# dropped after it.
-DEDUP_HORIZON = "7 days"
-# Tasks writing one scoring day in a micro-batch: few files per day, and a busy
-# day is still spread over several tasks.
-DAY_WRITERS = 4
 # Buckets of the registry stage table; a micro-batch rewrites only the buckets of
 # the models it touched.
 STAGE_BUCKETS = 64
-# Days a webhook id is remembered: a re-delivery arrives within this time of the
-# first delivery, so older routed ids are not read again.
-REDELIVERY_HORIZON_DAYS = 7
-# Subscription rows broadcast to the router's join; above this the join shuffles.
-BROADCAST_SUBSCRIPTIONS = 1_000_000
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType) -> DataFrame:
@@ -90,10 +78,24 @@ def run_to_end(writer: DataStreamWriter) -> None:
 
 # --- prediction ingest --------------------------------------------------------------
 
-def first_delivery(stream: DataFrame) -> DataFrame:
-    """Each score id once: repeats within the horizon are dropped, and repeats older
-    than the watermark are late by construction."""
-    return stream.withWatermark("ingested_at", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["score_id"])
+def touched_days(rows: DataFrame) -> list:
+    """The days of a micro-batch: one value for each calendar day in it."""
+    return [r[0] for r in rows.select("day").distinct().collect()]
+
+
+def new_scores(batch: DataFrame, batch_id: int, stored: Sequence[str]) -> DataFrame:
+    """Each score id of the batch once, without those that earlier batches have in the
+    ``stored`` folders. Copies share their scoring time, so only the batch's own days
+    are read; the batch's own folder is left out, which makes a replay safe."""
+    rows = batch.dropDuplicates(["score_id"]).withColumn("day", utc_day("scored_at"))
+    if batch_id == 0:
+        return rows
+    days = touched_days(rows)
+    for folder in stored:
+        earlier = (batch.sparkSession.read.schema("score_id long, batch_id long, day date").option("basePath", folder).parquet(folder)
+                   .where((F.col("batch_id") < batch_id) & F.col("day").isin(days)))
+        rows = rows.join(earlier.select("score_id"), "score_id", "left_anti")
+    return rows
 
 
 def good_probability(probability: Column) -> Column:
@@ -101,16 +103,18 @@ def good_probability(probability: Column) -> Column:
 
 
 def ingest_scores(stream: DataFrame, table: str, quarantine: str, checkpoint: str) -> None:
-    """Write good rows once per score id to ``table`` partitioned by UTC scoring day,
-    and rows without a two-element probability to ``quarantine``."""
-    deduped = first_delivery(stream)
-    good = (deduped.where(good_probability(F.col("probability"))).withColumn("day", utc_day("scored_at"))
-            .repartition(F.col("day"), F.pmod(F.xxhash64("score_id"), F.lit(DAY_WRITERS))))
-    bad = deduped.where(~good_probability(F.col("probability")))
-    run_to_end(good.writeStream.format("parquet").partitionBy("day").option("path", table)
-               .option("checkpointLocation", f"{checkpoint}/table"))
-    run_to_end(bad.writeStream.format("parquet").option("path", quarantine)
-               .option("checkpointLocation", f"{checkpoint}/quarantine"))
+    """Write good rows once per score id to ``table`` partitioned by batch and UTC scoring
+    day, and rows without a two-element probability to ``quarantine``."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = new_scores(batch, batch_id, [table, quarantine]).persist()
+        good = good_probability(F.col("probability"))
+        for part, folder in ((rows.where(good), table), (rows.where(~good), quarantine)):
+            # Rebalancing gathers a day's rows into few files and still splits a busy day.
+            (part.select(*SCORES_SCHEMA.names, "day").hint("rebalance", "day")
+             .write.mode("overwrite").partitionBy("day").parquet(f"{folder}/batch_id={batch_id}"))
+        rows.unpersist()
+
+    run_to_end(stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint))
 
 
 def churn_scores_stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -118,7 +122,8 @@ def churn_scores_stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = work_dir(spark, "scores-ingest")
     ingest_scores(file_stream(spark, sf_dir, "churn_scores", SCORES_SCHEMA), f"{base}/table",
                   f"{base}/quarantine", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table").select(*SCORES_SCHEMA.names, "day")
+    stored = T.StructType([*SCORES_SCHEMA, T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType())])
+    return spark.read.schema(stored).parquet(f"{base}/table").select(*SCORES_SCHEMA.names, "day")
 
 
 # --- prediction monitor ---------------------------------------------------------------
@@ -126,17 +131,16 @@ def churn_scores_stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 MONITOR_KEYS = ["model_name", "model_version", "day"]
 
 
-def monitor_counts(stream: DataFrame) -> DataFrame:
-    """Running counts per model version and scoring day over de-duplicated rows."""
+def monitor_counts(rows: DataFrame) -> DataFrame:
+    """Counts per model version and scoring day."""
     has_pred = F.col("prediction").isNotNull()
     labeled = F.col("label").isNotNull() & has_pred
-    counts = first_delivery(stream).withColumn("day", utc_day("scored_at")).groupBy(*MONITOR_KEYS).agg(
+    return rows.groupBy(*MONITOR_KEYS).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(labeled).alias("labeled"),
         F.count_if(has_pred).alias("predicted"),
         F.count_if(F.col("prediction") == 1.0).alias("positives"),
         F.count_if(labeled & (F.col("label") == F.col("prediction"))).alias("correct"))
-    return counts
 
 
 def monitor_rates(counts: DataFrame) -> DataFrame:
@@ -147,23 +151,25 @@ def monitor_rates(counts: DataFrame) -> DataFrame:
 
 
 def monitor_scores(stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Record the monitor counts of every model version and day that a micro-batch
-    changed, in the batch's own folder below ``table`` (update mode: only changed
-    keys). ``current_monitor`` reads the latest counts per key."""
+    """Record the counts of each micro-batch's new score ids in the batch's own folder
+    below ``table``; the ids counted so far are kept by day in ``<table>-ids``."""
+    ids = f"{table}-ids"
+
     def record(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        rows = new_scores(batch, batch_id, [ids]).persist()
+        (rows.select("score_id", "day").hint("rebalance", "day")
+         .write.mode("overwrite").partitionBy("day").parquet(f"{ids}/batch_id={batch_id}"))
+        monitor_counts(rows).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        rows.unpersist()
 
-    run_to_end(monitor_counts(stream).writeStream.outputMode("update").foreachBatch(record)
-               .option("checkpointLocation", checkpoint))
+    run_to_end(stream.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint))
 
 
 def current_monitor(spark: SparkSession, table: str) -> DataFrame:
-    """Latest counts per model version and day across the recorded batches, as rates."""
+    """Counts per model version and day summed over the recorded batches, as rates."""
     recorded = spark.read.option("basePath", table).parquet(table)
     counts = [c for c in recorded.columns if c not in MONITOR_KEYS and c != "batch_id"]
-    latest = recorded.groupBy(*MONITOR_KEYS).agg(
-        F.max_by(F.struct(*counts), F.col("batch_id")).alias("c"))
-    return monitor_rates(latest.select(*MONITOR_KEYS, "c.*"))
+    return monitor_rates(recorded.groupBy(*MONITOR_KEYS).agg(*[F.sum(c).alias(c) for c in counts]))
 
 
 def score_monitor_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -210,6 +216,8 @@ def registry_stage_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --- webhook router -------------------------------------------------------------------------
 
 ROUTED_COLUMNS = ["delivery_id", "subscription_id", "event", "model_name", "version", "to_stage", "target"]
+ROUTED_SCHEMA = ("delivery_id long, subscription_id string, event string, model_name string, version int, to_stage string, "
+                 "target string, day date")
 
 
 def active_subscriptions(subscriptions: DataFrame) -> DataFrame:
@@ -220,59 +228,52 @@ def active_subscriptions(subscriptions: DataFrame) -> DataFrame:
             .where(F.col("event").isNotNull()).dropDuplicates(["subscription_id", "event"]))
 
 
-def match_subscriptions(deliveries: DataFrame, subs: DataFrame, broadcast: bool) -> DataFrame:
+def match_subscriptions(deliveries: DataFrame, subs: DataFrame) -> DataFrame:
     """Deliveries matched to subscriptions listening to their event, for their model or
-    for every model. With a large subscription table, named and catch-all
-    subscriptions are joined separately, the named ones on (event, model)."""
-    if broadcast:
-        hits = deliveries.join(F.broadcast(subs), "event").where(
-            F.col("sub_model").isNull() | (F.col("sub_model") == F.col("model_name")))
-    else:
-        named = subs.where(F.col("sub_model").isNotNull())
-        anyone = subs.where(F.col("sub_model").isNull())
-        hits = (deliveries.join(named, (deliveries["event"] == named["event"])
-                                & (deliveries["model_name"] == named["sub_model"]))
-                .drop(named["event"])
-                .unionByName(deliveries.join(anyone, "event")))
-    return hits.select(*ROUTED_COLUMNS)
+    for every model."""
+    return deliveries.join(subs, "event").where(F.col("sub_model").isNull() | (F.col("sub_model") == F.col("model_name")))
+
+
+VALID_SCHEMA = ("delivery_id long, received_at timestamp, event string, model_name string, version int, to_stage string, "
+                "webhook_id string, batch_id long, day date")
+
+
+def body_field(name: str, kind: str) -> Column:
+    return F.try_variant_get(F.try_parse_json("body"), f"$.{name}", kind)
 
 
-def webhook_id(body: Column) -> Column:
-    return F.try_variant_get(F.try_parse_json(body), "$.webhook_id", "string")
+def event_day(millis: Column) -> Column:
+    """The UTC day of an event time in epoch milliseconds; day 0 if it has none."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.coalesce(F.floor(millis / 86_400_000), F.lit(0)).try_cast("int"))
 
 
 def route_webhooks(stream: DataFrame, subscriptions: DataFrame, out: str, quarantine: str, seen: str,
                    checkpoint: str) -> None:
-    """Route each micro-batch: quarantine malformed payloads, keep the earliest valid
-    delivery of each webhook id not routed by an earlier batch, and write its matches
-    with active subscriptions to ``out``."""
+    """Quarantine each micro-batch's malformed payloads, store the valid ones in ``seen``,
+    and replace the matches in ``out`` of the event days that the batch touched: those of
+    the earliest delivery of each webhook id with the active subscriptions."""
     subs = active_subscriptions(subscriptions)
     subs.write.mode("overwrite").parquet(f"{seen}-subscriptions")
     subs = subscriptions.sparkSession.read.parquet(f"{seen}-subscriptions")
-    small = subs.count() <= BROADCAST_SUBSCRIPTIONS
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_events(batch).withColumn("webhook_id", webhook_id(F.col("body"))).persist()
+        parsed = (parse_events(batch).withColumn("webhook_id", body_field("webhook_id", "string"))
+                  .withColumn("day", event_day(body_field("event_timestamp", "long"))).persist())
         parsed.where("malformed").write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        valid = parsed.where(~F.col("malformed"))
-        keyed = valid.where(F.col("webhook_id").isNotNull())
-        first = keyed.groupBy("webhook_id").agg(F.min(F.struct("received_at", "delivery_id")).alias("_first"))
-        earliest = keyed.join(first, "webhook_id").where(
-            F.struct("received_at", "delivery_id") == F.col("_first")).drop("_first")
-        oldest = keyed.agg(F.min(utc_day("received_at"))).first()[0]
-        if oldest is not None and batch_id > 0:
-            # Ids routed by earlier batches within the horizon before this batch's
-            # oldest delivery; older days are pruned by their partition folders.
-            earlier = (spark.read.option("basePath", seen).parquet(seen)
-                       .where((F.col("batch_id") < batch_id)
-                              & (F.col("day") >= F.date_sub(F.lit(oldest), REDELIVERY_HORIZON_DAYS))))
-            earliest = earliest.join(earlier.select("webhook_id"), "webhook_id", "left_anti")
-        (earliest.select("webhook_id", utc_day("received_at").alias("day"))
-         .write.mode("overwrite").partitionBy("day").parquet(f"{seen}/batch_id={batch_id}"))
-        routed = earliest.unionByName(valid.where(F.col("webhook_id").isNull()))
-        match_subscriptions(routed, subs, small).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        valid = parsed.where("NOT malformed")
+        days = touched_days(valid)
+        (valid.select("delivery_id", "received_at", "event", "model_name", "version", "to_stage", "webhook_id", "day")
+         .hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{seen}/batch_id={batch_id}"))
         parsed.unpersist()
+        stored = (spark.read.schema(VALID_SCHEMA).option("basePath", seen).parquet(seen)
+                  .where((F.col("batch_id") <= batch_id) & F.col("day").isin(days)))
+        first = (stored.where("webhook_id IS NOT NULL").groupBy("day", "webhook_id")
+                 .agg(F.min(F.struct("received_at", "delivery_id", "event", "model_name", "version", "to_stage")).alias("d"))
+                 .select("day", "d.*"))
+        routed = first.unionByName(stored.where("webhook_id IS NULL").select(first.columns))
+        (match_subscriptions(routed, subs).select(*ROUTED_COLUMNS, "day").hint("rebalance", "day")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out))
 
     run_to_end(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
 
@@ -283,7 +284,7 @@ def registry_webhook_router_stream(spark: SparkSession, sf_dir: str) -> DataFram
     subscriptions = spark.read.parquet(f"{sf_dir.rstrip('/')}/webhook_subscriptions.parquet")
     route_webhooks(file_stream(spark, sf_dir, "webhook_deliveries", DELIVERIES_SCHEMA), subscriptions,
                    f"{base}/routed", f"{base}/quarantine", f"{base}/seen", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/routed").select(*ROUTED_COLUMNS)
+    return spark.read.schema(ROUTED_SCHEMA).parquet(f"{base}/routed").select(*ROUTED_COLUMNS)
 
 
 # --- batch statements of the final stream results, for checking (DuckDB SQL) -----------
@@ -319,7 +320,7 @@ WITH j AS (
   FROM j
 ), v AS (
   SELECT delivery_id, received_at, body ->> '$.event' AS event, body ->> '$.model_name' AS model_name,
-         CAST(body ->> '$.version' AS INTEGER) AS version, body ->> '$.to_stage' AS to_stage,
+         TRY_CAST(body ->> '$.version' AS INTEGER) AS version, body ->> '$.to_stage' AS to_stage,
          body ->> '$.webhook_id' AS webhook_id
   FROM p WHERE ok
 ), f AS (

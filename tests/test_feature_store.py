@@ -61,11 +61,11 @@ def test_feature_table_keys_partition_all_keys(spark, odd_dir):
 
 def test_merging_the_same_changes_again_changes_nothing(spark, odd_dir):
     base = work_dir(spark, "attrs")
-    fs.overwrite_table(fs.attribute_table(subscribers(spark, odd_dir)), f"{base}/v0")
+    name = unique_name("churn.attributes")
+    fs.publish_table(spark, fs.attribute_table(subscribers(spark, odd_dir)), name, f"{base}/v0")
     changes = spark.read.parquet(os.path.join(odd_dir, "account_updates.parquet"))
-    once = fs.upsert(spark, f"{base}/v0", changes)
-    twice = fs.upsert(spark, once, changes)
-    a, b = spark.read.parquet(once).toPandas(), spark.read.parquet(twice).toPandas()
+    a = fs.upsert(spark, name, changes, f"{base}/v1").toPandas()
+    b = fs.upsert(spark, name, changes, f"{base}/v2").toPandas()
     assert canonical(a) == canonical(b)
     old_keys = {r[0] for r in spark.read.parquet(f"{base}/v0").select(fs.KEY).collect()}
     new_keys = {r[0] for r in changes.select(fs.KEY).distinct().collect()} - old_keys
@@ -74,8 +74,28 @@ def test_merging_the_same_changes_again_changes_nothing(spark, odd_dir):
 
 def test_change_batch_with_null_key_is_rejected(spark, odd_dir):
     base = work_dir(spark, "attrs")
-    fs.overwrite_table(fs.attribute_table(subscribers(spark, odd_dir)), f"{base}/v0")
+    name = unique_name("churn.attributes")
+    fs.publish_table(spark, fs.attribute_table(subscribers(spark, odd_dir)), name, f"{base}/v0")
     changes = spark.read.parquet(os.path.join(odd_dir, "account_updates.parquet"))
     bad = changes.limit(1).withColumn(fs.KEY, F.lit(None).cast("string"))
     with pytest.raises(ValueError):
-        fs.upsert(spark, f"{base}/v0", changes.unionByName(bad))
+        fs.upsert(spark, name, changes.unionByName(bad), f"{base}/v1")
+
+
+def test_changes_merged_one_after_the_other_are_both_kept(spark, odd_dir):
+    base, name = work_dir(spark, "attrs"), unique_name("churn.attributes")
+    fs.publish_table(spark, fs.attribute_table(subscribers(spark, odd_dir)), name, f"{base}/v0")
+    changes = spark.read.parquet(os.path.join(odd_dir, "account_updates.parquet"))
+    for k, key in enumerate(["NEW-A", "NEW-B"], start=1):
+        fs.upsert(spark, name, changes.limit(1).withColumn(fs.KEY, F.lit(key)), f"{base}/v{k}")
+    assert spark.table(name).where(F.col(fs.KEY).isin("NEW-A", "NEW-B")).count() == 2
+
+
+def test_refused_creation_leaves_the_quarantine(spark, odd_dir):
+    base, name = work_dir(spark, "features"), unique_name("churn.features")
+    export = subscribers(spark, odd_dir)
+    _, quarantine = fs.create_feature_table(spark, export, name, f"{base}/t", f"{base}/q")
+    before = quarantine.count()
+    with pytest.raises(ValueError):
+        fs.create_feature_table(spark, export.limit(0), name, f"{base}/t2", f"{base}/q")
+    assert spark.read.parquet(f"{base}/q").count() == before

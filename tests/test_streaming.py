@@ -4,6 +4,7 @@ from the checkpoint adds nothing."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import history
 from quarry.session import work_dir
@@ -57,36 +58,68 @@ def test_stage_stream_restart_keeps_result(spark, odd_dir):
     assert run() == run()
 
 
-def test_router_over_two_batches_equals_batch(spark, odd_dir):
-    """Deliveries arrive as two files in received order; re-deliveries whose first
-    delivery came in the earlier batch are still dropped."""
-    from pyspark.sql import functions as F
-    base = work_dir(spark, "router-two-batches")
-    deliveries = spark.read.parquet(f"{odd_dir}/webhook_deliveries.parquet")
-    cut = deliveries.approxQuantile("delivery_id", [0.5], 0.0)[0]
-    deliveries.where(F.col("delivery_id") <= cut).coalesce(1).write.parquet(f"{base}/in/a")
-    deliveries.where(F.col("delivery_id") > cut).coalesce(1).write.parquet(f"{base}/in/b")
-    stream = (spark.readStream.schema(J.DELIVERIES_SCHEMA).option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", "true").parquet(f"{base}/in"))
-    subs = spark.read.parquet(f"{odd_dir}/webhook_subscriptions.parquet")
-    J.route_webhooks(stream, subs, f"{base}/routed", f"{base}/quarantine", f"{base}/seen", f"{base}/checkpoint")
-    batches = spark.read.parquet(f"{base}/routed").select("batch_id").distinct().count()
+@pytest.fixture(scope="module")
+def few_days_dir(odd_dir, tmp_path_factory):
+    """The stream tables cut to a few weeks, so that many micro-batches stay quick."""
+    folder = str(tmp_path_factory.mktemp("few-days"))
+    for table, column in (("churn_scores", "scored_at"), ("webhook_deliveries", "received_at"), ("webhook_subscriptions", "created_at")):
+        before = "2025-02-01" if column != "created_at" else "2100-01-01"
+        duck(odd_dir).execute(f"COPY (SELECT * FROM {table} WHERE {column} < '{before}') TO '{folder}/{table}.parquet'")
+    return folder
+
+
+def in_random_files(spark, table, schema, files=4):
+    """The rows of ``table`` dealt at random over files that arrive one by one; the first
+    file's rows are delivered again in the last one."""
+    folder = work_dir(spark, "arrivals")
+    part = F.pmod(F.xxhash64(F.lit("deal"), table.columns[0]), F.lit(files))
+    for k in range(files):
+        rows = table.where(part == k)
+        rows = rows.unionByName(table.where(part == 0)) if k == files - 1 and "score_id" in table.columns else rows
+        rows.coalesce(1).write.parquet(f"{folder}/{k}")
+    return lambda: (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+                    .option("recursiveFileLookup", "true").parquet(folder))
+
+
+def test_ingest_of_unordered_files_equals_batch(spark, few_days_dir):
+    base = work_dir(spark, "ingest-unordered")
+    stream = in_random_files(spark, spark.read.parquet(f"{few_days_dir}/churn_scores.parquet"), J.SCORES_SCHEMA)
+    for _ in range(2):  # the second run finds nothing new
+        J.ingest_scores(stream(), f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint")
+    got = spark.read.parquet(f"{base}/table")
+    assert got.select("batch_id").distinct().count() == 4
+    assert_same(got.select(*J.SCORES_SCHEMA.names, "day").toPandas(), duck(few_days_dir).execute(J.CHURN_SCORES_STREAM_INGEST_SQL).df())
+
+
+def test_monitor_of_unordered_files_equals_batch(spark, few_days_dir):
+    base = work_dir(spark, "monitor-unordered")
+    stream = in_random_files(spark, spark.read.parquet(f"{few_days_dir}/churn_scores.parquet"), J.SCORES_SCHEMA)
+    for _ in range(2):
+        J.monitor_scores(stream(), f"{base}/table", f"{base}/checkpoint")
+    assert_same(J.current_monitor(spark, f"{base}/table").toPandas(), duck(few_days_dir).execute(J.SCORE_MONITOR_STREAM_SQL).df())
+
+
+def test_router_of_unordered_files_equals_batch(spark, few_days_dir):
+    base = work_dir(spark, "router-unordered")
+    stream = in_random_files(spark, spark.read.parquet(f"{few_days_dir}/webhook_deliveries.parquet"), J.DELIVERIES_SCHEMA)
+    subs = spark.read.parquet(f"{few_days_dir}/webhook_subscriptions.parquet")
+    for _ in range(2):
+        J.route_webhooks(stream(), subs, f"{base}/routed", f"{base}/quarantine", f"{base}/seen", f"{base}/checkpoint")
     got = spark.read.parquet(f"{base}/routed").select(*J.ROUTED_COLUMNS).toPandas()
-    assert batches == 2
-    assert_same(got, duck(odd_dir).execute(J.REGISTRY_WEBHOOK_ROUTER_STREAM_SQL).df())
-
-
-def test_monitor_over_two_batches_equals_batch(spark, odd_dir):
-    """Predictions arrive as two files; counts of keys touched by both batches add up."""
-    from pyspark.sql import functions as F
-    base = work_dir(spark, "monitor-two-batches")
-    scores = spark.read.parquet(f"{odd_dir}/churn_scores.parquet")
-    cut = scores.approxQuantile("score_id", [0.5], 0.0)[0]
-    scores.where(F.col("score_id") <= cut).coalesce(1).write.parquet(f"{base}/in/a")
-    scores.where(F.col("score_id") > cut).coalesce(1).write.parquet(f"{base}/in/b")
-    stream = (spark.readStream.schema(J.SCORES_SCHEMA).option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", "true").parquet(f"{base}/in"))
-    J.monitor_scores(stream, f"{base}/table", f"{base}/checkpoint")
-    assert spark.read.parquet(f"{base}/table").select("batch_id").distinct().count() == 2
-    got = J.current_monitor(spark, f"{base}/table").toPandas()
-    assert_same(got, duck(odd_dir).execute(J.SCORE_MONITOR_STREAM_SQL).df())
+    assert_same(got, duck(few_days_dir).execute(J.REGISTRY_WEBHOOK_ROUTER_STREAM_SQL).df())
+
+
+def test_router_survives_malformed_first_batch_and_late_redelivery(spark):
+    """Made-up payloads: a malformed one first, then an event, its re-delivery after 30
+    days, and a version number too long for an int."""
+    base = work_dir(spark, "router-odd")
+    body = '{"event": "E", "webhook_id": "%s", "event_timestamp": 1735700000000, "model_name": "m", "version": "%s"}'
+    rows = [(1, "2025-01-01", "{"), (3, "2025-02-01", body % ("w", "1")), (2, "2025-01-02", body % ("w", "1")), (4, "2025-01-03", body % ("x", "99999999999"))]
+    for delivery, day, text in rows:
+        (spark.createDataFrame([(delivery, day, "s", text)], "delivery_id long, received_at string, source string, body string")
+         .withColumn("received_at", F.to_timestamp("received_at")).coalesce(1).write.parquet(f"{base}/in/{len(rows)}-{rows.index((delivery, day, text))}"))
+        stream = spark.readStream.schema(J.DELIVERIES_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{base}/in")
+        subs = spark.createDataFrame([("s1", None, ["E"], "job:1", "ACTIVE")], "subscription_id string, model_name string, events array<string>, target string, status string")
+        J.route_webhooks(stream, subs, f"{base}/routed", f"{base}/quarantine", f"{base}/seen", f"{base}/checkpoint")
+    got = spark.read.schema(J.ROUTED_SCHEMA).parquet(f"{base}/routed")
+    assert sorted((r.delivery_id, r.version) for r in got.collect()) == [(2, 1), (4, None)]
