@@ -28,5 +28,5 @@ def text_key(docs: DataFrame) -> DataFrame:
 
 def drop_documents(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not in ``gone`` (gone_id and gone_key)."""
-    same = (docs["doc_id"].cast("long") == gone["gone_id"]) & (F.xxhash64(docs["text"].cast("string")) == gone["gone_key"])
+    same = docs["doc_id"].cast("long").eqNullSafe(gone["gone_id"]) & (F.xxhash64(docs["text"].cast("string")) == gone["gone_key"])
     return docs.join(gone, same, "left_anti")

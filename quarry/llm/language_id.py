@@ -141,7 +141,10 @@ def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
-    """Fit the model on a sample of the documents that have a language and are not held out."""
+    """Fit the model on a sample of the documents that have a language and are not held out. A table without
+    a lang column has nothing to learn from."""
+    if "lang" not in docs.columns:
+        return LanguageModel()
     ship_package(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     rows = bounded_sample(rows.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL").where(~held_out()), "lang", TRAINING_ROWS)

@@ -24,7 +24,7 @@ def bounded_sample(rows: DataFrame, by: str, size: int) -> DataFrame:
         chance = F.when(F.col(by) == F.lit(value), F.lit(min(1.0, share / n))).otherwise(chance)
     return (rows.withColumn("chance", chance)
             .where(F.pmod(F.xxhash64(F.lit("training"), F.col("doc_id")), F.lit(_UNIT)) < F.col("chance") * _UNIT)
-            .withColumn("weight", 1 / F.col("chance")).drop("chance"))
+            .withColumn("weight", F.try_divide(F.lit(1.0), F.col("chance"))).drop("chance"))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
