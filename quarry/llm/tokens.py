@@ -6,6 +6,7 @@ import os
 import re
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a Python worker remembers, and the longest one that is kept.
@@ -13,6 +14,8 @@ KNOWN_WORDS, KNOWN_LENGTH = 1_000_000, 64
 
 _ODD_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD_START = re.compile(r" (?=\S)")
+#: Where ASCII punctuation other than an apostrophe follows a letter or digit.
+_PUNCTUATION = re.compile(r"(?<=[^\W_])(?=[!-&(-/:-@\[-`{-~])")
 
 
 def tokenizer_file(name: str) -> str:
@@ -23,13 +26,16 @@ def tokenizer_file(name: str) -> str:
 class _Ids(dict):
     """Little-endian 32-bit ids of strings, filled in on demand."""
 
-    def __init__(self, tokenizer: Tokenizer, before: str):
+    def __init__(self, tokenizer: Tokenizer, before: str, inner: _Ids | None = None):
         super().__init__()
-        self.tokenizer, self.before = tokenizer, before
+        self.tokenizer, self.before, self.inner = tokenizer, before, self if inner is None else inner
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(self.before + word, add_special_tokens=False).ids
-        packed = b"".join([i.to_bytes(4, "little") for i in ids])
+        cut = _PUNCTUATION.search(word)
+        if cut:
+            packed = self[word[: cut.start()]] + self.inner[word[cut.start():]]
+        else:
+            packed = np.array(self.tokenizer.encode(self.before + word, add_special_tokens=False).ids, dtype="<u4").tobytes()
         if len(word) <= KNOWN_LENGTH:
             if len(self) >= KNOWN_WORDS:
                 self.clear()
@@ -43,13 +49,15 @@ class TextEncoder:
 
     Texts are cut before each single space that a visible character follows. This is
     exact for tokenizers that split at such places before merging, as byte-level BPE
-    with the usual pattern does, and as those that drop white space do.
+    with the usual pattern does, and as those that drop white space do. They also split
+    between a letter or digit and punctuation, so new words are cut there once more.
     """
 
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-        self.first, self.later = _Ids(tokenizer, ""), _Ids(tokenizer, " ")
+        self.first = _Ids(tokenizer, "")
+        self.later = _Ids(tokenizer, " ", self.first)
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; none for NULL or empty."""
