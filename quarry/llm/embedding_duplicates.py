@@ -26,7 +26,7 @@ from quarry.session import work_dir
 from quarry.sources.tables import read_table
 
 #: Vectors of a shard; larger clusters are cut into parts that are searched one by one.
-SHARD = 4000
+SHARD = 500
 #: Shards that a vector belongs to, and vectors from which the centres are made, at most.
 OVERLAP, CENTRE_SAMPLE = 3, 20_000
 #: Closest vectors considered, those always kept, neighbours kept at most, and the pruning factor.
