@@ -59,6 +59,14 @@ def plain_decimal(text: Column | str) -> Column:
     return F.when(ok, trimmed.try_cast("double"))
 
 
+def decimal_text(number: Column | str) -> Column:
+    """A floating number as text without an exponent, such as 12345678.5. Numbers from
+    10^20 on keep the exponent, and digits beyond the 18th decimal place are rounded."""
+    text = (F.col(number) if isinstance(number, str) else number).cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(digits, text)).otherwise(text)
+
+
 def normalize_stage(stage: Column | str) -> Column:
     """Registry stage text with the first letter upper-cased and the rest lower-cased."""
     stage = F.col(stage) if isinstance(stage, str) else stage

@@ -13,7 +13,7 @@ an area under a curve is NULL when a group lacks positives or negatives.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,11 +36,12 @@ def f_beta(precision: Column, recall: Column, beta: float) -> Column:
 
 
 def clean_scores(df: DataFrame, key: str = "score_id", probability: str = "probability") -> DataFrame:
-    """Count each prediction once (rows equal in ``key`` are copies), keep rows with
-    a label and a probability, and add ``score``, the class-1 probability."""
-    return (df.dropDuplicates([key])
-              .withColumn("score", positive_probability(probability))
-              .where(F.col("label").isNotNull() & F.col("score").isNotNull()))
+    """Keep rows with a label and a probability, count each prediction once and add
+    ``score``, the class-1 probability. Rows equal in ``key`` are copies, so they are
+    filtered before they are compared."""
+    return (df.withColumn("score", positive_probability(probability))
+              .where(F.col("label").isNotNull() & F.col("score").isNotNull())
+              .dropDuplicates([key]))
 
 
 def _pos(label: str = "label") -> Column:
@@ -100,41 +101,40 @@ def threshold_sweep(df: DataFrame, by: Sequence[str], thresholds: Sequence[float
                        r.alias("recall"), f_beta(p, r, 2.0).alias("f2"))
 
 
-def score_steps(df: DataFrame, by: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
+def score_steps(df: DataFrame, by: Sequence[str], score: str = "score", label: str = "label",
+                also: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per (group, distinct score) in descending score order, with the
     positives and negatives at that score and their running totals ``cum_pos`` and
-    ``cum_neg`` (rows with score >= s), plus the 0-based step number ``step``."""
+    ``cum_neg`` (rows with score >= s), plus the 0-based step number ``step``.
+    ``also`` names further counts to take at each score."""
     by = list(by)
     steps = df.groupBy(*by, score).agg(F.count_if(_pos(label)).alias("pos"),
-                                       F.count_if(~_pos(label)).alias("neg"))
+                                       F.count_if(~_pos(label)).alias("neg"),
+                                       *[c.alias(name) for name, c in (also or {}).items()])
     return running_totals(steps, [score], ["pos", "neg"], partition_by=by, descending=True, position_col="step")
 
 
-def class_totals(df: DataFrame, by: Sequence[str], label: str = "label") -> DataFrame:
-    return df.groupBy(*by).agg(F.count_if(_pos(label)).alias("positives"),
-                               F.count_if(~_pos(label)).alias("negatives"))
-
-
 def roc_curve(df: DataFrame, by: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
     """(fpr, tpr) at each distinct score, descending, after a leading (0, 0) and
     before a closing (1, 1); both end points have a NULL threshold."""
     by = list(by)
-    totals = class_totals(df, by, label)
-    steps = score_steps(df, by, score, label).join(totals, by)
-    inner = steps.select(*by, (F.col("step") + 1).cast("int").alias("point"), F.col(score).alias("threshold"),
+    steps = score_steps(df, by, score, label)
+    totals = steps.groupBy(*by).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
+                                    F.count("*").alias("n_steps"))
+    inner = steps.join(totals, by).select(*by, (F.col("step") + 1).cast("int").alias("point"), F.col(score).alias("threshold"),
                          ratio(F.col("cum_neg"), F.col("negatives")).alias("fpr"),
                          ratio(F.col("cum_pos"), F.col("positives")).alias("tpr"))
-    n_steps = steps.groupBy(*by).agg(F.count("*").alias("n_steps"))
     first = totals.select(*by, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
                           F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
-    last = n_steps.select(*by, (F.col("n_steps") + 1).cast("int").alias("point"),
-                          F.lit(None).cast("double").alias("threshold"), F.lit(1.0).alias("fpr"), F.lit(1.0).alias("tpr"))
+    last = totals.select(*by, (F.col("n_steps") + 1).cast("int").alias("point"),
+                         F.lit(None).cast("double").alias("threshold"), F.lit(1.0).alias("fpr"), F.lit(1.0).alias("tpr"))
     return first.unionByName(inner).unionByName(last)
 
 
-def _areas(df: DataFrame, by: Sequence[str], score: str, label: str) -> DataFrame:
-    by = list(by)
-    steps = score_steps(df, by, score, label)
+def _areas(df: DataFrame, by: Sequence[str], score: str, label: str, also: Mapping[str, Column] | None = None) -> DataFrame:
+    """Class counts and both areas per group, with the totals of the counts in ``also``."""
+    by, also = list(by), also or {}
+    steps = score_steps(df, by, score, label, also)
     prev_tp = F.col("cum_pos") - F.col("pos")
     prev_fp = F.col("cum_neg") - F.col("neg")
     prec = ratio(F.col("cum_pos"), F.col("cum_pos") + F.col("cum_neg"))
@@ -146,10 +146,11 @@ def _areas(df: DataFrame, by: Sequence[str], score: str, label: str) -> DataFram
         F.sum(F.col("neg").cast("double") * (F.col("cum_pos") + prev_tp)).alias("roc_num"),
         # trapezoid under PR over recall: width pos/P, mean height of the two precisions
         F.sum(F.col("pos").cast("double") * (prec + prev_prec) / 2.0).alias("pr_num"),
+        *[F.sum(name).alias(name) for name in also],
     )
     both = (F.col("positives") > 0) & (F.col("negatives") > 0)
     return sums.select(
-        *by, "positives", "negatives",
+        *by, "positives", "negatives", *also,
         F.when(both, F.col("roc_num") / (2.0 * F.col("positives") * F.col("negatives"))).alias("roc_auc"),
         F.when(both, F.col("pr_num") / F.col("positives")).alias("pr_auc"),
     )
@@ -187,19 +188,18 @@ def roc_auc_quantiles(df: DataFrame, by: Sequence[str], quantiles: int = 500, sc
 
 def classification_report(df: DataFrame, by: Sequence[str], score: str = "score", label: str = "label",
                           prediction: str = "prediction") -> DataFrame:
-    """PR AUC, ROC AUC, F0.5, F2, recall, precision and accuracy per group."""
-    by = list(by)
-    counts = df.groupBy(*by).agg(
-        F.count("*").alias("rows"),
-        F.count_if(_pos(label) & (F.col(prediction) == 1.0)).alias("tp"),
-        F.count_if(~_pos(label) & (F.col(prediction) == 1.0)).alias("fp"),
-        F.count_if(_pos(label) & (F.col(prediction) != 1.0)).alias("fn"),
-        F.count_if(F.col(label) == F.col(prediction)).alias("correct"),
-    )
-    areas = _areas(df, by, score, label)
+    """PR AUC, ROC AUC, F0.5, F2, recall, precision and accuracy per group. All counts
+    are taken at each distinct score, so the rows are read once."""
+    found = _areas(df, by, score, label, {
+        "rows": F.count("*"),
+        "tp": F.count_if(_pos(label) & (F.col(prediction) == 1.0)),
+        "fp": F.count_if(~_pos(label) & (F.col(prediction) == 1.0)),
+        "fn": F.count_if(_pos(label) & (F.col(prediction) != 1.0)),
+        "correct": F.count_if(F.col(label) == F.col(prediction)),
+    })
     p = ratio(F.col("tp"), F.col("tp") + F.col("fp"))
     r = ratio(F.col("tp"), F.col("tp") + F.col("fn"))
-    return counts.join(areas, by).select(
+    return found.select(
         *by, "rows", "pr_auc", "roc_auc", f_beta(p, r, 0.5).alias("f05"), f_beta(p, r, 2.0).alias("f2"),
         r.alias("recall"), p.alias("precision"), ratio(F.col("correct"), F.col("rows")).alias("accuracy"))
 

@@ -35,8 +35,6 @@ LABEL = "label"
 SPLIT = "split"
 SEED = 42
 TRAIN_SHARE = 0.7
-# Code columns that are not model inputs: the key and the label.
-NOT_INPUTS = (f"{KEY}{SUFFIX}", f"{TARGET}{SUFFIX}")
 EXPERIMENT = "churn-classifier"
 REPORT_COLUMNS = ["split", "rows", "pr_auc", "roc_auc", "f05", "f2", "recall", "precision", "accuracy"]
 # Report columns and the metric names they are logged under, after the split name.
@@ -46,15 +44,18 @@ SCORED_MODEL = "telco-churn-main"
 SCORING_STAGES = ["Production", "Staging"]
 
 
-def labeled_silver(bronze: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Silver codes fitted on all of ``bronze``, with the key, the raw target and a
-    0/1 ``label`` beside them; and the model input columns in silver order (numeric
-    columns, then text codes, without the key and target codes)."""
-    text = text_columns(bronze)
-    numeric = [c for c in bronze.columns if c not in text]
-    codes = enc.frequency_codes(bronze, text)
-    coded = enc.apply_codes(bronze, codes, text, SUFFIX)
-    inputs = numeric + [f"{c}{SUFFIX}" for c in text if f"{c}{SUFFIX}" not in NOT_INPUTS]
+def category_columns(bronze: DataFrame) -> list[str]:
+    """The text columns that the model reads as codes: all but the key and the target."""
+    return [c for c in text_columns(bronze) if c not in (KEY, TARGET)]
+
+
+def labeled_silver(bronze: DataFrame, codes: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``bronze`` with its categories replaced by ``codes``, and the key, the raw target
+    and a 0/1 ``label`` beside them; and the model input columns in silver order
+    (numeric columns, then text codes)."""
+    text, categories = text_columns(bronze), category_columns(bronze)
+    coded = enc.apply_codes(bronze, codes, categories, SUFFIX)
+    inputs = [c for c in bronze.columns if c not in text] + [f"{c}{SUFFIX}" for c in categories]
     out = coded.select(KEY, TARGET, *inputs).withColumn(
         LABEL, F.when(F.col(TARGET) == POSITIVE, 1.0).otherwise(0.0))
     return out, inputs
@@ -66,9 +67,21 @@ def customer_split(df: DataFrame, seed: int = SEED, train_share: float = TRAIN_S
     return df.withColumn(SPLIT, F.when(unit_hash(KEY, seed) < train_share, "Train").otherwise("Test"))
 
 
+def codes_uri(model_uri: str) -> str:
+    """Where the category codes of a saved model are."""
+    return f"{model_uri.rstrip('/')}-codes"
+
+
+def save_model(model: PipelineModel, codes: DataFrame, uri: str) -> None:
+    """Save a model at a new place, with the category codes that it was trained on beside it."""
+    model.save(uri)
+    codes.write.parquet(codes_uri(uri))
+
+
 @dataclass(frozen=True)
 class Trained:
     model: PipelineModel
+    codes: DataFrame
     inputs: list[str]
     run: run_log.Run
     report: DataFrame
@@ -78,8 +91,9 @@ class Trained:
 def train_classifier(spark: SparkSession, bronze: DataFrame, base: str, seed: int = SEED) -> Trained:
     """Fit boosted trees on the labeled silver rows of the train split, score both
     splits into ``<base>/scored``, log the run (parameters, metrics, model folder)
-    to ``<base>/runs`` and save the model with it."""
-    data, inputs = labeled_silver(bronze)
+    to ``<base>/runs`` and save the model and its category codes with it."""
+    codes = enc.frequency_codes(bronze, category_columns(bronze))
+    data, inputs = labeled_silver(bronze, codes)
     prepared = customer_split(data.where(F.col(TARGET).isNotNull()), seed)
     prepared.write.mode("overwrite").parquet(f"{base}/input")
     stored = spark.read.parquet(f"{base}/input")
@@ -96,9 +110,9 @@ def train_classifier(spark: SparkSession, bronze: DataFrame, base: str, seed: in
     run.log_params({"seed": seed, "train_fraction": TRAIN_SHARE, "max_iter": 20, "features": len(inputs)})
     for r in report.collect():  # two rows: Train and Test
         run.log_metrics({f"{r[SPLIT]}_{name}": r[col] for col, name in LOGGED_METRICS.items()})
-    model.write().overwrite().save(run.artifact_uri)
+    save_model(model, codes, run.artifact_uri)
     run_log.finish_run(spark, run, f"{base}/runs")
-    return Trained(model, inputs, run, report, f"{base}/scored")
+    return Trained(model, codes, inputs, run, report, f"{base}/scored")
 
 
 def churn_train_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -202,10 +216,10 @@ def resolve_staged_version(events: DataFrame, model_name: str = SCORED_MODEL,
     return int(row["version"]), row["run_id"]
 
 
-def scoring_rows(bronze: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Silver rows of every customer, exact repeats once."""
-    data, inputs = labeled_silver(bronze)
-    return data.dropDuplicates([KEY, TARGET, *inputs]), inputs
+def scoring_rows(bronze: DataFrame, codes: DataFrame) -> DataFrame:
+    """Silver rows of every customer in a model's own codes, exact repeats once."""
+    data, inputs = labeled_silver(bronze, codes)
+    return data.dropDuplicates([KEY, TARGET, *inputs])
 
 
 def batch_score(spark: SparkSession, rows: DataFrame, version: int, model_uri: str, prediction_table: str,
@@ -223,10 +237,10 @@ def batch_score(spark: SparkSession, rows: DataFrame, version: int, model_uri: s
 def score_by_stage(spark: SparkSession, bronze: DataFrame, events: DataFrame, runs: DataFrame,
                    prediction_table: str, model_name: str = SCORED_MODEL) -> DataFrame:
     """Resolve the staged version, find its run's saved model and score every
-    customer of ``bronze`` with it."""
+    customer of ``bronze`` with it, in the category codes saved with the model."""
     version, run_id = resolve_staged_version(events, model_name)
     uri = runs.where(F.col("run_id") == run_id).orderBy(F.col("start_time").desc()).select("artifact_uri").first()
     if uri is None:
         raise LookupError(f"run {run_id} of {model_name} version {version} has no saved model")
-    rows, _ = scoring_rows(bronze)
+    rows = scoring_rows(bronze, spark.read.parquet(codes_uri(uri["artifact_uri"])))
     return batch_score(spark, rows, version, uri["artifact_uri"], prediction_table, f"v{version}-{uuid.uuid4().hex[:12]}")

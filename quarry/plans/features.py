@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.scalars import plain_decimal, present
+from quarry.functions.scalars import decimal_text, plain_decimal, present
 from quarry.operators import encoding as enc
 from quarry.session import unique_name, work_dir
 from quarry.sources.tables import publish_table, read_table
@@ -45,37 +45,22 @@ def numeric_columns(df: DataFrame) -> list[str]:
 def audit(df: DataFrame) -> DataFrame:
     """One row per column in table order: type, row count, missing (NULL, and NaN in
     floating columns), present, mean and sample deviation of numeric columns, and
-    the smallest and largest present values as text. One pass over the table: the
-    columns are stacked into a long table and aggregated together."""
-    structs = []
+    the smallest and largest present values as text, numbers in plain decimal form.
+    All columns are aggregated side by side in one pass without a shuffle of rows."""
+    aggs, rows = [F.count(F.lit(1)).alias("row_count")], []
     for i, f in enumerate(df.schema.fields, start=1):
-        c, t = F.col(f.name), f.dataType
-        floating = isinstance(t, (T.DoubleType, T.FloatType))
-        numeric = isinstance(t, T.NumericType)
-        num = (present(c) if floating else c).cast("double") if numeric else F.lit(None).cast("double")
-        txt = F.lit(None).cast("string") if numeric else c.cast("string")
-        missing = (c.isNull() | F.isnan(c)) if floating else c.isNull()
-        structs.append(F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
-                                F.lit(t.simpleString()).alias("data_type"), num.alias("num"), txt.alias("txt"),
-                                missing.cast("int").alias("miss")))
-    long = df.select(F.inline(F.array(*structs)))
-    agg = long.groupBy("position", "column_name", "data_type").agg(
-        F.count(F.lit(1)).alias("row_count"), F.sum("miss").cast("bigint").alias("missing"),
-        F.avg("num").alias("mean"), F.stddev_samp("num").alias("stddev"),
-        F.min("num").alias("_nmin"), F.max("num").alias("_nmax"),
-        F.min("txt").alias("_tmin"), F.max("txt").alias("_tmax"))
-    integral = F.col("data_type").isin("tinyint", "smallint", "int", "bigint")
-    text = F.col("data_type") == "string"
-
-    def render(n: str, t: str):
-        return (F.when(text, F.col(t))
-                 .when(integral, F.col(n).cast("bigint").cast("string"))
-                 .otherwise(F.col(n).cast("string")))
-
-    return agg.select(
-        F.col("position").cast("int"), "column_name", "data_type", "row_count", "missing",
-        (F.col("row_count") - F.col("missing")).alias("present"), "mean", "stddev",
-        render("_nmin", "_tmin").alias("min_value"), render("_nmax", "_tmax").alias("max_value"))
+        floating = isinstance(f.dataType, (T.DoubleType, T.FloatType))
+        value = present(F.col(f.name)) if floating else F.col(f.name)
+        number = value.cast("double") if isinstance(f.dataType, T.NumericType) else F.lit(None).cast("double")
+        aggs += [F.count(value).alias(f"present_{i}"), F.avg(number).alias(f"mean_{i}"),
+                 F.stddev_samp(number).alias(f"stddev_{i}"), F.min(value).alias(f"min_{i}"), F.max(value).alias(f"max_{i}")]
+        text = decimal_text if floating else lambda c: F.col(c).cast("string")
+        rows.append(F.struct(
+            F.lit(i).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.col("row_count"), (F.col("row_count") - F.col(f"present_{i}")).alias("missing"), F.col(f"present_{i}").alias("present"),
+            F.col(f"mean_{i}").alias("mean"), F.col(f"stddev_{i}").alias("stddev"),
+            text(f"min_{i}").alias("min_value"), text(f"max_{i}").alias("max_value")))
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
 def churn_bronze_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -180,7 +165,7 @@ CHURN_ENCODE_SILVER_SQL = _CODES_SQL + "SELECT " + ", ".join(
 
 def conditional_update(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver key and gender codes, with gender code 1.0 replaced by 0.0."""
-    s = silver(spark, sf_dir)
+    s = encode_frequency(subscribers(spark, sf_dir).select("customerID", "gender"))
     g = F.col("gender_encode")
     return s.select("customerID_encode", F.when(g == 1.0, F.lit(0.0)).otherwise(g).alias("gender_encode"))
 

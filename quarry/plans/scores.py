@@ -34,9 +34,11 @@ def scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "churn_scores")
 
 
-def clean(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ev.clean_scores(scores(spark, sf_dir).select(
-        "score_id", "model_name", "model_version", "split", "label", "prediction", "probability"))
+def clean(spark: SparkSession, sf_dir: str, split: str | None = None) -> DataFrame:
+    """Labeled predictions, each once; of one split only if it is named."""
+    rows = scores(spark, sf_dir).select(
+        "score_id", "model_name", "model_version", "split", "label", "prediction", "probability")
+    return ev.clean_scores(rows if split is None else rows.where(F.col("split") == split))
 
 
 def accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -227,12 +229,11 @@ def roc_auc_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def model_version_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Versions of each model ranked by test ROC AUC; the best is marked."""
-    test = clean(spark, sf_dir).where(F.col("split") == "test")
-    auc = ev.roc_auc(test, VERSION)
-    counts = test.groupBy(*VERSION).agg(F.count("*").alias("test_rows"))
+    auc = ev.roc_auc(clean(spark, sf_dir, "test"), VERSION)
     # one row per version: a window over a model's versions is small
     w = Window.partitionBy("model_name").orderBy(F.col("roc_auc").desc_nulls_last(), F.col("model_version").desc())
-    ranked = counts.join(auc, VERSION).withColumn("rank", F.row_number().over(w))
+    ranked = (auc.withColumn("test_rows", F.col("positives") + F.col("negatives"))
+                 .withColumn("rank", F.row_number().over(w)))
     return ranked.select(*VERSION, "test_rows", "roc_auc", "rank", (F.col("rank") == 1).alias("is_best"))
 
 
@@ -331,7 +332,7 @@ def table_shape(spark: SparkSession, sf_dir: str) -> DataFrame:
     s = scores(spark, sf_dir)
     n_cols = len(s.columns)
     per = s.groupBy("split").agg(F.count("*").alias("rows"))
-    rows = per.agg(F.sum("rows").alias("rows")).select(F.lit("ALL").alias("split"), F.col("rows").cast("bigint"))
+    rows = per.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows")).select(F.lit("ALL").alias("split"), "rows")
     return per.unionByName(rows).withColumn("columns", F.lit(n_cols))
 
 

@@ -6,7 +6,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.functions.scalars import decimal_text
 from quarry.operators import encoding, evaluation, profile
+from quarry.plans import features
 
 
 def test_correlations_with_a_constant_column_are_null(spark):
@@ -37,3 +39,17 @@ def test_approximate_auc_holds_for_any_scores(spark):
     assert exact["one"] is None and near["one"] is None
     for g in ("small", "ties"):
         assert abs(exact[g] - near[g]) <= 0.01
+
+
+def test_numbers_are_written_without_exponent(spark):
+    cases = {12345678.5: "12345678.5", 1e7: "10000000.0", 1.5e-5: "0.000015", -2.5e8: "-250000000.0", 18.25: "18.25", 1e30: "1.0E30"}
+    rows = spark.createDataFrame([(x,) for x in cases], "x double").select("x", decimal_text("x").alias("t"))
+    assert {r.x: r.t for r in rows.collect()} == cases
+
+
+def test_audit_of_large_integers_and_of_no_rows(spark):
+    rows = spark.createDataFrame([(2**60 + 1, float("nan")), (None, 1e7)], "n bigint, x double")
+    n, x = features.audit(rows).orderBy("position").collect()
+    assert (n.present, n.missing, n.min_value) == (1, 1, str(2**60 + 1))
+    assert (x.present, x.missing, x.max_value) == (1, 1, "10000000.0")
+    assert [(r.row_count, r.missing, r.min_value) for r in features.audit(rows.limit(0)).collect()] == [(0, 0, None)] * 2

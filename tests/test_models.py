@@ -10,9 +10,11 @@ import os
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from quarry.operators.learning import draw_candidates, forest_grid, rank_candidates, stopping_point
 from quarry.plans import churn_models, quality_report, shell_models, text_inference
+from quarry.plans.features import subscribers
 from quarry.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -55,6 +57,23 @@ def test_churn_classifier_split_and_quality(spark, mid_dir):
     assert report["Test"]["roc_auc"] >= 0.75
 
 
+def test_scoring_keeps_the_category_codes_of_training(spark, small_dir, tmp_path):
+    bronze = subscribers(spark, small_dir)
+    trained = churn_models.train_classifier(spark, bronze, str(tmp_path / "train"))
+    codes = spark.read.parquet(churn_models.codes_uri(trained.run.artifact_uri))
+    rarest = bronze.where("Contract IS NOT NULL").groupBy("Contract").count().orderBy("count").first()[0]
+    # Made-up customers that turn the rarest contract into the most common one.
+    more = bronze.where(F.col("Contract") == rarest).crossJoin(spark.range(20)).withColumn(
+        "customerID", F.concat(F.lit("made-up-"), "id", "customerID")).drop("id")
+
+    def scores(rows, batch):
+        scored = churn_models.batch_score(spark, churn_models.scoring_rows(rows, codes), 1, trained.run.artifact_uri,
+                                          str(tmp_path / "predictions"), batch)
+        return sorted((r.customerID, *r.probability) for r in scored.where("customerID NOT LIKE 'made-up-%'").collect())
+
+    assert scores(bronze, "before") == scores(bronze.unionByName(more), "after")
+
+
 def test_top_features_laws(spark, small_dir):
     top = churn_models.top_features(spark, small_dir).orderBy("rank").collect()
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
