@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a Python worker remembers, and the longest one that is kept.
@@ -14,8 +14,9 @@ KNOWN_WORDS, KNOWN_LENGTH = 1_000_000, 64
 
 _ODD_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD_START = re.compile(r" (?=\S)")
-#: Where ASCII punctuation other than an apostrophe follows a letter or digit.
-_PUNCTUATION = re.compile(r"(?<=[^\W_])(?=[!-&(-/:-@\[-`{-~])")
+#: Where ASCII punctuation other than an apostrophe follows a letter or digit, and
+#: after a single line break between visible characters.
+_CUT = re.compile(r"(?<=[^\W_])(?=[!-&(-/:-@\[-`{-~])|(?<=\S\n)(?=\S)")
 
 
 def tokenizer_file(name: str) -> str:
@@ -31,11 +32,13 @@ class _Ids(dict):
         self.tokenizer, self.before, self.inner = tokenizer, before, self if inner is None else inner
 
     def __missing__(self, word: str) -> bytes:
-        cut = _PUNCTUATION.search(word)
+        cut = _CUT.search(word)
         if cut:
             packed = self[word[: cut.start()]] + self.inner[word[cut.start():]]
         else:
-            packed = np.array(self.tokenizer.encode(self.before + word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            # The batch call leaves out character offsets, which are not needed here.
+            ids = self.tokenizer.encode_batch_fast([self.before + word], add_special_tokens=False)[0].ids
+            packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) <= KNOWN_LENGTH:
             if len(self) >= KNOWN_WORDS:
                 self.clear()
@@ -50,7 +53,8 @@ class TextEncoder:
     Texts are cut before each single space that a visible character follows. This is
     exact for tokenizers that split at such places before merging, as byte-level BPE
     with the usual pattern does, and as those that drop white space do. They also split
-    between a letter or digit and punctuation, so new words are cut there once more.
+    between a letter or digit and punctuation, and after a single line break, so new
+    words are cut there once more.
     """
 
     def __init__(self, path: str):
@@ -70,4 +74,5 @@ class TextEncoder:
 @lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:
     """The encoder of a vocabulary file, loaded once in each Python worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     return TextEncoder(path)
