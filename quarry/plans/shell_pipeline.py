@@ -22,7 +22,14 @@ from quarry.functions.scalars import present
 from quarry.operators import encoding as enc
 from quarry.operators.ordering import row_index
 from quarry.session import unique_name, work_dir
-from quarry.sources.tables import overwrite_table, publish_table, read_csv_named, read_table, write_csv
+from quarry.sources.tables import (
+    CSV_TIMESTAMP_FORMAT,
+    overwrite_table,
+    publish_table,
+    read_csv_named,
+    read_table,
+    write_csv,
+)
 
 # Column names as the shell measurements are delivered, in stored order.
 DELIVERED_NAMES = ["Specimen id", "Sex", "Length", "Diameter", "Height", "Whole weight", "Shucked weight",
@@ -76,6 +83,30 @@ def abalone_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ingest(read_table(spark, sf_dir, "shell_measures"), f"{base}/csv", f"{base}/table")
 
 
+_MALFORMED = "_malformed"
+# Types of a delivered line's fields, in the order of their names.
+LINE_TYPES = [T.LongType(), T.StringType(), *[T.DoubleType()] * len(MEASURES), T.IntegerType(), T.StringType(),
+              T.TimestampType()]
+
+
+def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Store headerless CSV lines (column ``value``) as the normalized table.
+
+    Fields are taken by position with the declared names and types; an empty field is
+    NULL. Lines with too few or too many fields, or with a value that its type cannot
+    hold, go to ``quarantine_path`` as raw text. Both targets are replaced; returns the
+    stored table.
+    """
+    declared = [*zip(DELIVERED_NAMES, LINE_TYPES), (_MALFORMED, T.StringType())]
+    schema = ", ".join(f"`{name}` {kind.simpleString()}" for name, kind in declared)
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MALFORMED, "timestampFormat": CSV_TIMESTAMP_FORMAT}
+    parsed = lines.select("value", F.from_csv("value", schema, options).alias("row"))
+    bad = F.col("row").isNull() | F.col(f"row.{_MALFORMED}").isNotNull()
+    overwrite_table(parsed.where(bad).select("value"), quarantine_path)
+    overwrite_table(name_columns(parsed.where(~bad).select("row.*").drop(_MALFORMED)), table_path)
+    return lines.sparkSession.read.parquet(table_path)
+
+
 # --- prepare ----------------------------------------------------------------------
 
 def prepare(df: DataFrame) -> DataFrame:

@@ -67,3 +67,17 @@ def test_feature_table_refuses_repeated_keys_and_existing_names(spark, odd_dir):
     sp.create_feature_table(spark, prepared, name, work_dir(spark, "f"))
     with pytest.raises(ValueError):
         sp.create_feature_table(spark, prepared, name, work_dir(spark, "f"))
+
+
+def test_headerless_lines_are_read_by_position_and_bad_ones_kept_apart(spark, tmp_path):
+    # Lines made up for the test: two good ones, then three malformed ones.
+    good = ["1, M ,0.5,NaN,,1.0,0.4,0.2,0.3,9,reef,2024-01-02T03:04:05.678901Z",
+            "2,,0.5,0.4,0.1,1.0,0.4,0.2,0.3,,reef,2024-01-02T03:04:05.000000Z"]
+    bad = ["3,M,0.5,0.4,0.1", good[0] + ",more", good[0].replace(",9,", ",nine,")]
+    lines = spark.createDataFrame([(v,) for v in good + bad], "value string")
+    table = sp.ingest_lines(lines, f"{tmp_path}/table", f"{tmp_path}/quarantine")
+    first, second = table.orderBy("specimen_id").collect()
+    assert (first.sex, first.height, first.rings) == (" M ", None, 9.0) and first.diameter != first.diameter
+    assert first.collected_at.microsecond == 678901
+    assert second.sex is None and second.rings is None
+    assert sorted(r.value for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()) == sorted(bad)

@@ -5,7 +5,17 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import feature_store, features, history, profiling, sampling, scores, shell_pipeline, webhooks
+from quarry.plans import (
+    feature_store,
+    features,
+    history,
+    profiling,
+    sampling,
+    score_monitoring,
+    scores,
+    shell_pipeline,
+    webhooks,
+)
 from tests.conftest import assert_same, duck
 
 CASES = {
@@ -69,6 +79,10 @@ CASES = {
                                      shell_pipeline.ABALONE_FEATURE_TABLE_CREATE_SQL),
     "abalone_split_store": (shell_pipeline.abalone_split_store, shell_pipeline.ABALONE_SPLIT_STORE_SQL),
     "abalone_training_set": (shell_pipeline.abalone_training_set, shell_pipeline.ABALONE_TRAINING_SET_SQL),
+    "churn_scoring_drift": (score_monitoring.churn_scoring_drift, score_monitoring.CHURN_SCORING_DRIFT_SQL),
+    "churn_score_calibration": (score_monitoring.churn_score_calibration, score_monitoring.CHURN_SCORE_CALIBRATION_SQL),
+    "churn_scores_stage_audit": (score_monitoring.churn_scores_stage_audit, score_monitoring.CHURN_SCORES_STAGE_AUDIT_SQL),
+    "churn_revenue_at_risk": (score_monitoring.churn_revenue_at_risk, score_monitoring.CHURN_REVENUE_AT_RISK_SQL),
 }
 
 
