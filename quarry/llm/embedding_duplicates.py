@@ -1,12 +1,11 @@
-"""Near-equal embeddings, found with a flat neighbour graph.
-
-Vectors of one label are dealt into overlapping shards around cluster centres. Each
-shard builds a graph with robust pruning: a neighbour is dropped when a kept one is
-much closer to it. A vector's neighbour lists from all of its shards are united. Every
-vector is then looked up in its home shard: a greedy walk from the medoids reaches its
-surroundings, and from there the search spreads as long as it meets vectors in range.
-Each shard audits a sample of its look-ups against all of its vectors and widens the
-walk, in the end to all vectors, when links were missed.
+"""Near-equal embeddings, found exactly.
+
+Vectors of one label are dealt into cells: by their closest centre, and by their angle to
+it. Every vector is compared with all cells that can hold a vector in range of it. Bounds
+on angles and distances tell which cells cannot, and in which small cells all vectors are
+in range of it and of each other; those are counted without a comparison, so that a dense
+group of any size costs little. Where vectors spread evenly in many dimensions, the bounds
+rule out few cells and the comparisons grow with the square of a label's vectors.
 """
 
 from __future__ import annotations
@@ -25,16 +24,12 @@ from quarry.llm.training_rows import bounded_sample
 from quarry.session import work_dir
 from quarry.sources.tables import read_table
 
-#: Vectors of a shard; larger clusters are cut into parts that are searched one by one.
-SHARD = 500
-#: Shards that a vector belongs to, and vectors from which the centres are made, at most.
-OVERLAP, CENTRE_SAMPLE = 3, 20_000
-#: Closest vectors considered, those always kept, neighbours kept at most, and the pruning factor.
-NEAR, ALWAYS, DEGREE, ALPHA = 40, 6, 20, 1.2
-#: Steps of the greedy walk, tried in turn until the audit finds at least this share.
-WALKS, RECALL = (12, 48), 0.99
-#: How far out of range the search still spreads, look-ups at a time, and look-ups audited.
-SLACK, QUERIES, AUDITED = 0.05, 256, 64
+#: Vectors of a cell that are compared at once; larger cells are cut into parts.
+SHARD = 4000
+#: Vectors from which the centres are made, at most, and look-ups at a time.
+CENTRE_SAMPLE, QUERIES = 20_000, 256
+#: Bounds are loosened by this much, far above rounding errors, so that they lose no link.
+MARGIN = 1e-6
 
 
 def unit_rows(values: list[bytes]) -> np.ndarray:
@@ -64,104 +59,54 @@ def cluster_centres(x: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
-def neighbour_lists(x: np.ndarray) -> list[np.ndarray]:
-    """The robust-pruned neighbours of every vector of a shard, with some that point back."""
-    n, rng = len(x), np.random.default_rng(5)
-    lists: list[list[int]] = []
-    for low in range(0, n, 512):
-        near = x[low: low + 512] @ x.T
-        near[np.arange(len(near)), low + np.arange(len(near))] = -2
-        k = min(NEAR, n - 1)
-        top = np.argpartition(-near, k - 1, axis=1)[:, :k] if k else np.zeros((len(near), 0), int)
-        for i, found in enumerate(top):
-            found = np.unique(np.concatenate((found, rng.integers(0, n, 4))))  # far ones keep the graph in one piece
-            found = found[found != low + i]
-            found = found[np.argsort(-near[i, found], kind="stable")]
-            far, apart = 1 - near[i, found], 1 - x[found] @ x[found].T
-            open_, kept = np.ones(len(found), bool), []
-            for at in range(len(found)):
-                if (open_[at] or at < ALWAYS) and len(kept) < DEGREE:
-                    kept.append(int(found[at]))
-                    open_ &= ALPHA * apart[at] > far
-            lists.append(kept)
-    back: list[list[int]] = [[] for _ in range(n)]
-    for i, kept in enumerate(lists):
-        for j in kept:
-            if len(back[j]) < DEGREE:
-                back[j].append(i)
-    return [np.union1d(a, b).astype(np.int64) for a, b in zip(lists, back)]
-
-
-def range_search(queries: np.ndarray, x: np.ndarray, graph: np.ndarray, starts: np.ndarray, steps: int, least: float) -> np.ndarray:
-    """Cosines of the vectors met, minus infinity for the others. ``graph`` has a row of
-    neighbours for each vector, filled up with -1."""
-    rows = np.arange(len(queries))
-    seen = np.full((len(queries), len(x)), -np.inf)
-    spread = np.zeros(seen.shape, dtype=bool)
-    seen[:, starts] = queries @ x[starts].T
-
-    def visit(q: np.ndarray, node: np.ndarray) -> None:
-        spread[q, node] = True
-        nearby = graph[node]
-        q, nearby = np.repeat(q, graph.shape[1])[nearby.ravel() >= 0], nearby[nearby >= 0]
-        new = np.unique((q * len(x) + nearby)[seen[q, nearby] == -np.inf])
-        for part in np.array_split(new, len(new) // 100_000 + 1):
-            q, node = part // len(x), part % len(x)
-            seen[q, node] = np.einsum("ij,ij->i", queries[q], x[node])
-
-    for _ in range(steps):
-        best = np.where(spread, -np.inf, seen).argmax(axis=1)
-        visit(rows, best)
-    while True:
-        q, node = np.nonzero((seen >= least - SLACK) & ~spread)
-        if not len(q):
-            return seen
-        for part in np.array_split(np.arange(len(q)), len(q) // 100_000 + 1):
-            visit(q[part], node[part])
+def angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
+def home_cells(x: np.ndarray, centres: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each vector and its angle to the centre. A centre has three cells: its
+    core, in which all vectors are in range of each other, a ring out of which the core
+    can be reached, and the rest."""
+    cosines, reach = x @ centres.T, np.arccos(least)
+    angle = angles(cosines.max(axis=1))
+    return cosines.argmax(axis=1) * 3 + np.searchsorted([reach / 2 - MARGIN, 2 * reach], angle), angle
+
+
+def cells_in_reach(x: np.ndarray, centres: np.ndarray, cells: np.ndarray, low: np.ndarray, high: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector, the cells to compare it with, and those wholly in range of it.
+    ``low`` and ``high`` are the smallest and largest angles to the centre in a cell."""
+    cosines, reach, owner = x @ centres.T, np.arccos(least), cells // 3
+    angle, home = angles(cosines)[:, owner], cosines.argmax(axis=1)
+    apart = np.sqrt(np.maximum(0, 2 - 2 * centres[np.unique(home)] @ centres.T))[np.searchsorted(np.unique(home), home)]
+    # A vector further than the range from the plane between two centres has no partner behind it.
+    beyond = cosines.max(axis=1, keepdims=True) - cosines > (np.sqrt(2 - 2 * least) + MARGIN) * apart + MARGIN
+    near = (angle <= high + reach + MARGIN) & (angle >= low - reach - MARGIN) & ~beyond[:, owner]
+    whole = (2 * high <= reach - MARGIN) & (angle + high <= reach - MARGIN)
+    return near & ~whole, whole
 
 
 def _search(table: pa.Table, least: float) -> pa.Table:
-    """Look the queries of one task up among its base vectors. Returns each query's
+    """Compare the queries of one task with all of its base vectors. Returns each query's
     number of links, and a spanning set of the links as rows with a partner."""
     base, asked = table.filter(table.column("base")), table.filter(pc.invert(table.column("base")))
-    empty = pa.table({c: pa.array([], pa.int64()) for c in ("node", "links", "partner")})
     if not len(base) or not len(asked):
-        return empty
-    ids, copies = base.column("node").to_numpy(), base.column("copies").to_numpy()
-    x, wanted, own = unit_rows(base.column("v").to_pylist()), unit_rows(asked.column("v").to_pylist()), asked.column("node").to_numpy()
+        return pa.table({c: pa.array([], pa.int64()) for c in ("node", "links", "partner")})
+    ids, copies, own = base.column("node").to_numpy(), base.column("copies").to_numpy(), asked.column("node").to_numpy()
+    x, wanted = unit_rows(base.column("v").to_pylist()), unit_rows(asked.column("v").to_pylist())
     order = np.argsort(ids)
-    lists = base.column("neighbours").to_pylist()
-    owner = np.repeat(np.arange(len(ids)), [len(a) for a in lists])
-    flat = np.array([b for a in lists for b in a], dtype=np.int64)
-    at = order[np.minimum(np.searchsorted(ids, flat, sorter=order), len(ids) - 1)]
-    owner, at = owner[ids[at] == flat], at[ids[at] == flat]
-    sizes = np.bincount(owner, minlength=len(ids))
-    graph = np.full((len(ids), max(1, sizes.max())), -1)
-    graph[owner, np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = at
-    means = np.array([part.mean(axis=0) for part in np.array_split(x[order], min(8, len(x)))])
-    starts = np.unique((means @ x.T).argmax(axis=1))
-
-    sample = np.unique(np.linspace(0, len(wanted) - 1, AUDITED).astype(int))
-    truth = wanted[sample] @ x.T >= least
-    for steps in WALKS:
-        found = range_search(wanted[sample], x, graph, starts, steps, least) >= least
-        if (found & truth).sum() >= RECALL * truth.sum():
-            break
-    else:
-        steps = 0  # the graph does not lead there: look at every vector
     place = order[np.minimum(np.searchsorted(ids, own, sorter=order), len(ids) - 1)]
     same = ids[place] == own
     group, own_group = np.arange(len(ids)), np.where(same, place, len(ids) + np.arange(len(own)))
     counts, links = np.zeros(len(own), np.int64), []
     for low in range(0, len(own), QUERIES):
-        part = wanted[low: low + QUERIES]
-        near = (range_search(part, x, graph, starts, steps, least) if steps else part @ x.T) >= least
+        near = wanted[low: low + QUERIES] @ x.T >= least
         mine = np.flatnonzero(same[low: low + QUERIES])
         near[mine, place[low + mine]] = False
-        counts[low: low + QUERIES] = near @ copies
-        for i, hits in enumerate(near, start=low):
+        for i in np.flatnonzero(near.any(axis=1)):
+            hits, i = np.flatnonzero(near[i]), low + i
+            counts[i] = copies[hits].sum()
             roots, first = np.unique(group[hits], return_index=True)
-            for root, k in zip(roots, np.flatnonzero(hits)[first]):
+            for root, k in zip(roots, hits[first]):
                 if root != own_group[i]:
                     links.append((own[i], ids[k]))
                     group[group == root] = own_group[i]
@@ -192,47 +137,79 @@ def embedding_duplicates(vectors: DataFrame, least: float = 0.93, shard: int = S
      .withColumn("space", F.concat_ws("/", F.length("v"), "label")).write.parquet(f"{path}/distinct"))
     distinct = spark.read.parquet(f"{path}/distinct")
 
-    # Centres for the spaces that need more than one shard, from a bounded sample.
+    # Centres for the spaces that need more than one cell, from a bounded sample.
     large = {r[0]: r[1] for r in distinct.groupBy("space").count().where(F.col("count") > shard).collect()}
     sample = (bounded_sample(distinct.where(F.col("space").isin(list(large))).withColumn("doc_id", F.col("node")), "space", CENTRE_SAMPLE)
               .select("space", "v").toArrow().to_pandas().sort_values(["space", "v"]) if large else None)
     centres = {s: cluster_centres(unit_rows(list(rows["v"])), -(-large[s] // shard) + 1) for s, rows in sample.groupby("space")} if large else {}
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_space(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        """The rows of each space with centres, and their vectors."""
+        spaces = np.array(batch.column("space").to_pylist(), dtype=object)
+        for space in set(spaces) & set(centres):
+            for rows in np.array_split(np.flatnonzero(spaces == space), len(spaces) // 1000 + 1):
+                if len(rows):
+                    yield space, rows, unit_rows(batch.column("v").take(pa.array(rows)).to_pylist())
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cell, angle = np.zeros(batch.num_rows, np.int32), np.zeros(batch.num_rows)
+            for space, rows, x in by_space(batch):
+                cell[rows], angle[rows] = home_cells(x, centres[space], least)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell), pa.array(angle)], names=[*batch.schema.names, "cell", "angle"])
+
+    columns = "space string, node long, copies long, v binary, cell int"
+    (distinct.select("space", "node", "copies", "v").mapInArrow(settle, f"{columns}, angle double").write.parquet(f"{path}/settled"))
+    settled = spark.read.parquet(f"{path}/settled")
+    cells = (settled.where(F.col("space").isin(list(large))).groupBy("space", "cell")
+             .agg(F.count("*").alias("rows"), F.sum("copies").alias("copies"), F.min("node").alias("first"), F.min("angle").alias("low"), F.max("angle").alias("high"))
+             .toPandas())
+    around = {space: rows for space, rows in cells.groupby("space")}
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            asks, links, partners = [[0]] * batch.num_rows, np.zeros(batch.num_rows, np.int64), [[]] * batch.num_rows
+            own, copies = batch.column("cell").to_numpy(), batch.column("copies").to_numpy()
+            for space, rows, x in by_space(batch):
+                there = around[space]
+                names, first = there["cell"].to_numpy(), there["first"].to_numpy()
+                near, whole = cells_in_reach(x, centres[space], names, there["low"].to_numpy(), there["high"].to_numpy(), least)
+                links[rows] = whole @ there["copies"].to_numpy() - (whole & (names == own[rows, None])).any(axis=1) * copies[rows]
+                for i, a, b in zip(rows, near, whole):
+                    asks[i], partners[i] = names[a].tolist(), first[b].tolist()
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("space", "node", "copies", "v", "cell")), pa.array(asks, pa.list_(pa.int32())), pa.array(links), pa.array(partners, pa.list_(pa.int64()))],
+                names=["space", "node", "copies", "v", "cell", "asks", "links", "partners"])
+
+    settled.mapInArrow(ask, f"{columns}, asks array<int>, links long, partners array<long>").write.parquet(f"{path}/asking")
+    asking = spark.read.parquet(f"{path}/asking")
+    asked = {(r[0], r[1]): r[2] for r in asking.where(F.col("space").isin(list(large))).select("space", F.explode("asks").alias("cell")).groupBy("space", "cell").count().collect()}
+    # Parts of each large cell, and of the vectors that are compared with it.
+    parts = {(s, c): (-(-n // shard), -(-asked.get((s, c), 0) // (2 * shard))) for s, c, n in zip(cells["space"], cells["cell"], cells["rows"])}
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = []
-            for space, v in zip(batch.column("space").to_pylist(), batch.column("v").to_pylist()):
-                near.append(np.argsort(-(centres[space] @ unit_rows([v])[0]))[:OVERLAP].tolist() if space in centres else [0])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near, pa.list_(pa.int32()))], names=[*batch.schema.names, "clusters"])
-
-    dealt = (distinct.select("space", "node", "copies", "v")
-             .mapInArrow(deal, "space string, node long, copies long, v binary, clusters array<int>")
-             .select("space", "node", "copies", "v", F.posexplode("clusters").alias("rank", "cluster")))
-    parts = dealt.groupBy("space", "cluster").agg(F.ceil(F.count("*") / (2 * shard)).cast("int").alias("parts"))
-    (dealt.join(parts, ["space", "cluster"]).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-     .write.parquet(f"{path}/shards"))
-    shards = spark.read.parquet(f"{path}/shards")
-
-    def build(table: pa.Table) -> pa.Table:
-        ids = table.column("node").to_numpy()
-        lists = neighbour_lists(unit_rows(table.column("v").to_pylist()))
-        return pa.table({"node": ids, "near": pa.array([ids[a].tolist() for a in lists], pa.list_(pa.int64()))})
-
-    graph = (shards.groupBy("space", "cluster", "part").applyInArrow(build, "node long, near array<long>")
-             .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("neighbours")))
+            out = []
+            for i, (space, own, asks, spot) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("space", "cell", "asks", "spot")))):
+                held, groups = parts.get((space, own), (1, 1))
+                out += [(i, own, spot % held, g, True) for g in range(groups)]
+                for cell in asks:
+                    held, groups = parts.get((space, cell), (1, 1))
+                    out += [(i, cell, part, spot % groups, False) for part in range(held)]
+            for low in range(0, len(out), 10_000):
+                at, cell, part, group, base = zip(*out[low: low + 10_000])
+                rows = batch.select(["space", "node", "copies", "v"]).take(pa.array(at))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(cell, pa.int32()), pa.array(part, pa.int32()), pa.array(group, pa.int32()), pa.array(base)],
+                                                 names=[*rows.schema.names, "cell", "part", "asking", "base"])
 
     def search(table: pa.Table) -> pa.Table:
         return _search(table, least)
 
-    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    none = F.array().cast("array<long>")
-    base = (shards.join(graph, "node").withColumn("asking", every)
-            .select("space", "cluster", "asking", "part", F.lit(True).alias("base"), "node", "copies", "v", "neighbours"))
-    asked = (shards.where("rank = 0").withColumnRenamed("part", "asking").withColumn("part", every)
-             .select("space", "cluster", "asking", "part", F.lit(False).alias("base"), "node", "copies", "v", none.alias("neighbours")))
-    (base.unionByName(asked).groupBy("space", "cluster", "asking", "part")
+    (asking.select("space", "node", "copies", "v", "cell", "asks", F.pmod(F.xxhash64("node"), F.lit(1 << 40)).alias("spot"))
+     .mapInArrow(spread, f"{columns}, part int, asking int, base boolean").groupBy("space", "cell", "part", "asking")
      .applyInArrow(search, "node long, links long, partner long").write.parquet(f"{path}/links"))
-    found = spark.read.parquet(f"{path}/links")
+    found = (spark.read.parquet(f"{path}/links").unionByName(asking.select("node", "links", F.col("node").alias("partner")))
+             .unionByName(asking.select("node", F.lit(0).cast("long").alias("links"), F.explode("partners").alias("partner"))))
 
     groups = components(found.select(F.col("node").alias("a"), F.col("partner").alias("b")))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))

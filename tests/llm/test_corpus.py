@@ -138,11 +138,26 @@ def test_embedding_links_equal_brute_force(spark):
     found = {r.vec_id: r for r in embedding_duplicates.embedding_duplicates(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int"), 0.93, 60).collect()}
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     links = (unit @ unit.T >= 0.93) & (np.arange(600)[:, None] % 3 == np.arange(600) % 3) & ~np.eye(600, dtype=bool)
-    got = np.array([found[i].n_links for i in range(600)])
-    assert (got <= links.sum(axis=1)).all() and got.sum() >= 0.9 * links.sum()
+    assert [found[i].n_links for i in range(600)] == links.sum(axis=1).tolist()
     assert all(found[i].n_links == 0 and found[i].kept for i, _, _ in odd)
 
 
+@pytest.mark.parametrize("spread", [0.02, 0.06])
+def test_dense_groups_larger_than_a_cell_keep_all_links(spark, spread):
+    rng = np.random.default_rng(4)
+    x = np.concatenate((rng.normal(size=16) / 4 + rng.normal(size=(700, 16)) * spread, rng.normal(size=(300, 16))))
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r for r in embedding_duplicates.embedding_duplicates(rows, 0.93, 50).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93) & ~np.eye(1000, dtype=bool)
+    assert links.sum(axis=1).max() > 600
+    assert [found[i].n_links for i in range(1000)] == links.sum(axis=1).tolist()
+    group = np.arange(1000)
+    while (least := np.where(links, group, 1000).min(axis=1).clip(max=group)).tolist() != group.tolist():
+        group = least
+    assert [found[i].component_id for i in range(1000)] == group.tolist()
+
+
 def test_licenses_follow_the_order_of_rules(spark):
     notice = licenses.TEXT_SENTENCES
     cases = {
