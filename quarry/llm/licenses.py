@@ -1,6 +1,7 @@
 """Licences stated in documents, recognised sentence by sentence.
 
-Each sentence is normalised and looked up among known licence sentences; the
+Texts are normalised and searched for known licence sentences, which may be wrapped over
+lines, commented out or cut by colons and semicolons, as notices in files are; the
 identifiers found, in text order, are then matched against ordered rules, so that a
 sentence that several licences share counts for the one whose other sentences stand
 around it. Only DataFrame functions are used, and no rows are moved.
@@ -16,7 +17,8 @@ from quarry.sources.tables import read_table
 #: Names under which licences are referred to, by SPDX identifier.
 NAMES = {
     "MIT": ["the mit license", "mit", "the mit licence"],
-    "Apache-2.0": ["the apache license version 2 0", "apache 2 0", "the apache 2 0 license", "apache license 2 0"],
+    "Apache-2.0": ["the apache license version 2 0", "apache 2 0", "the apache 2 0 license", "apache license 2 0",
+                   "the apache license version 2 0 the license"],
     "GPL-2.0": ["the gnu general public license version 2", "the gnu gpl v2", "gpl 2 0"],
     "GPL-3.0": ["the gnu general public license version 3", "the gnu gpl v3", "gpl 3 0"],
     "LGPL-3.0": ["the gnu lesser general public license version 3"],
@@ -67,8 +69,8 @@ TEXT_RULES = [
     ("proprietary", ["all-rights"]),
 ]
 
-#: Every known sentence has one of these in it, so others need no normalising.
-MARKS = "licens|licenc|permi|redistribut|endors|reserved|under "
+#: Every known sentence has one of these in it, so texts without them need no normalising.
+MARKS = "licens|licenc|permission|redistribut|reserved|under\\W+((the|a)\\W+)?(mit|apache|gpl|gnu|mozilla|bsd|isc|cc|creative)"
 
 
 def known_sentences() -> dict[str, str]:
@@ -79,18 +81,29 @@ def known_sentences() -> dict[str, str]:
 
 
 def rules() -> list[tuple[str, list[str]]]:
-    return TEXT_RULES + [(spdx, [f"name:{spdx}"]) for spdx in NAMES]
+    """All rules in order. Rights reserved right before a licence belong to its notice."""
+    texts = [(name, start + run) for name, run in TEXT_RULES for start in (["all-rights"], []) if start != run]
+    return texts + [(spdx, [f"name:{spdx}"]) for spdx in NAMES]
 
 
-def _normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^\\p{L}\\p{N}]+", " "))
+def _normalised(text: Column) -> Column:
+    """Words in lower case with one space between them, and a bar wherever a sentence can
+    start or end. The holder that a BSD notice names is replaced by the usual wording."""
+    barred = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), "[.:;!?)]\\s|\\R", " | ")
+    words = F.regexp_replace(barred, "[^\\p{L}\\p{N}|]+", " ")
+    gap = " (?:\\| )*+"
+    return F.regexp_replace(words, f"neither{gap}the{gap}name{gap}of (?:[^ ]+ ){{1,20}}?nor ", "neither the name of the copyright holder nor ")
 
 
 def sentence_ids(text: Column) -> Column:
     """The identifiers of the known licence sentences in a text, in order."""
-    known = F.create_map(*(F.lit(x) for pair in known_sentences().items() for x in pair))
-    sentences = F.filter(F.split(text, "\\R|(?<=[.:;!?])\\s+"), lambda s: F.lower(s).rlike(MARKS))
-    return F.filter(F.transform(sentences, lambda s: F.try_element_at(known, _normalised(s))), lambda i: i.isNotNull())
+    sentences = known_sentences()
+    known = F.create_map(*(F.lit(x) for pair in sentences.items() for x in pair))
+    # Sentences may have breaks in them; identifier tags may not.
+    wrapped = [s if s.startswith("spdx ") else s.replace(" ", " (?:\\| )*+") for s in sentences]
+    pattern = f"(?<=\\| )(?:{'|'.join(wrapped)})(?= \\|)"
+    found = F.regexp_extract_all(_normalised(text), F.lit(pattern), F.lit(0))
+    return F.transform(found, lambda s: F.try_element_at(known, F.replace(s, F.lit("| "), F.lit(""))))
 
 
 def match_rules(ids: Column) -> Column:
@@ -109,8 +122,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``proprietary``). NULL and empty texts, and texts without known sentences, have
     empty lists; repeated rows are scanned alike and other columns are ignored."""
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    # Most texts mention no licence; one search spares them the splitting.
-    ids = F.when(F.lower("text").rlike("licens|licenc|permission|redistribut|reserved|under (mit|cc|apache|gpl|the|a )"), sentence_ids(F.col("text")))
+    # Most texts mention no licence; one search spares them the normalising.
+    ids = F.when(F.lower("text").rlike(MARKS), sentence_ids(F.col("text")))
     found = found.select("doc_id", F.coalesce(ids, F.array().cast("array<string>")).alias("sentences"))
     none = F.array().cast("array<string>")
     return found.select("doc_id", "sentences", F.when(F.size("sentences") > 0, match_rules(F.col("sentences"))).otherwise(none).alias("licenses"))

@@ -175,6 +175,55 @@ def test_licenses_follow_the_order_of_rules(spark):
     assert all(re.search(licenses.MARKS, s) for s in licenses.known_sentences())
 
 
+def test_licenses_are_found_in_notices_as_files_hold_them(spark):
+    mit = """Copyright (c) 2020 Some Holder
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+    bsd = """Copyright (c) 2020, Some Holder
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+"""
+    third = """
+3. Neither the name of {} nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    gnu = """    This program is free software{0} you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation{1} either version {2} of the License, or
+    (at your option) any later version.
+"""
+    apache = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+"""
+    cases = [(mit, ["MIT"]), (bsd, ["BSD-2-Clause"]), (bsd + third.format("the copyright holder"), ["BSD-3-Clause"]),
+             (bsd + third.format("Some Firm Inc."), ["BSD-3-Clause"]), (isc, ["ISC"]), (gnu.format(";", ";", 2), ["GPL-2.0-or-later"]),
+             (gnu.format(":", ",", 3), ["GPL-3.0-or-later"]), (apache, ["Apache-2.0"]), (mit.replace("\n", "\r\n * "), ["MIT"]),
+             ("A story\nReleased under\nthe MIT License\nAll rights reserved.", ["proprietary", "MIT"]),
+             ("They were released under the MIT License yesterday.", [])]
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: r.licenses for r in licenses.scan_licenses(rows).collect()}
+    assert [found[i] for i in range(len(cases))] == [names for _, names in cases]
+
+
 def test_page_text_is_the_article_alone(spark):
     html = """<html><head><title>T</title><style>p{}</style></head><body><header><h1>Site</h1></header><div class="cookie-notice">We use cookies, yes, many</div>
       <nav><a href=/>Home</a></nav><div id="content"><h2>Title</h2><p>First, second &amp; third,<br>more   <b>bold</b> text.<p>Another one<form><p>Name, mail, send</form>
