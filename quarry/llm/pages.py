@@ -4,7 +4,8 @@ Every paragraph gives points for its length and commas to the elements around it
 for text inside links. The element with the most points holds the article; siblings
 that score well or read like paragraphs belong to it too. What pages put inside or
 beside an article without being part of it (menus, forms, notices, adverts, comments)
-is left out by element and by the words of class and id.
+is left out by element and by the words of class and id, unless the words stand on a
+wrapper that holds the article itself.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ ASIDE_WORDS = frozenset("ad ads advert adverts advertisement advertising adsense
                         "navbar navigation breadcrumb breadcrumbs footer masthead comment comments disqus respond reply replies cookie cookies "
                         "consent gdpr notice newsletter subscribe subscription signup login share sharing social related recommended "
                         "recommendations popup modal overlay widget pagination pager toolbar search skip".split())
+#: Those that mark notices and dialogs, which can be all the text of a page without an article.
+NOTICE_WORDS = frozenset("cookie cookies consent gdpr login signup popup modal overlay".split())
 #: Words in class or id that speak for the article.
 ARTICLE_WORDS = frozenset("article body content entry main page post story text".split())
 #: Elements that stand on lines of their own.
@@ -43,7 +46,7 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "words", "hidden", "score")
+    __slots__ = ("tag", "parent", "parts", "words", "hidden", "score", "aside", "within")
 
     def __init__(self, tag: str, parent: Element | None, attributes: dict[str, str | None]):
         self.tag, self.parent, self.parts, self.score = tag, parent, [], 0.0
@@ -51,6 +54,9 @@ class Element:
         self.words = {w.lower() for w in _WORD.findall(names)} if names.strip() else frozenset()
         style = (attributes.get("style") or "").replace(" ", "").lower()
         self.hidden = "hidden" in attributes or "display:none" in style
+        self.aside = tag not in KEPT_WHOLE and not ASIDE_WORDS.isdisjoint(self.words)
+        #: The closest element, from this one upwards, whose words mark it as beside the article.
+        self.within: Element | None = self if self.aside else parent and parent.within
 
     def left_out(self) -> bool:
         if self.tag in KEPT_WHOLE:
@@ -60,7 +66,7 @@ class Element:
             while up is not None and up.tag not in ("article", "main"):
                 up = up.parent
             return up is None
-        return self.hidden or self.tag in SKIPPED or not ASIDE_WORDS.isdisjoint(self.words)
+        return self.hidden or self.tag in SKIPPED or self.aside
 
 
 class TreeBuilder(HTMLParser):
@@ -69,6 +75,8 @@ class TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("html", None, {})
+        self.asides: list[Element] = []
+        self.articles: list[Element] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
@@ -83,6 +91,10 @@ class TreeBuilder(HTMLParser):
                 self.open = self.open.parent
         element = Element(tag, self.open, dict(attrs))
         self.open.parts.append(element)
+        if element.aside:
+            self.asides.append(element)
+        elif tag in ("article", "main") and ASIDE_WORDS.isdisjoint(element.words):
+            self.articles.append(element)
         if tag not in EMPTY:
             self.open = element
 
@@ -132,11 +144,42 @@ def blocks(top: Element) -> Iterator[tuple[Element, str, int]]:
         yield owner, line, linked
 
 
+def text_points(text: str, linked: int) -> float:
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(1.0, linked / len(text)))
+
+
+def keep_wrappers(page: TreeBuilder) -> None:
+    """Keep elements whose words mark them as beside the article, but which hold it: those
+    around a main element, and those with far more text than the page has outside of
+    marked elements, or with more if an article element is among it."""
+    if not page.asides:
+        return
+    for element in page.asides:
+        element.aside = False
+    points = {id(element): 0.0 for element in (None, *page.asides)}
+    for owner, text, linked in blocks(page.root):
+        points[id(owner.within)] += text_points(text, linked)
+    for element in page.asides:
+        element.aside = True
+    around = {id(e.within): e.tag for e in sorted(page.articles, key=lambda e: e.tag)}
+    outside, most = points[id(None)], max(points.values())
+    for element in page.asides:
+        own, held = points[id(element)], around.get(id(element))
+        if not held and not NOTICE_WORDS.isdisjoint(element.words):
+            continue
+        if held == "main" or own >= most / 4 and own > outside * (1 if held else 4):
+            outside += own
+            up: Element | None = element
+            while up is not None:
+                up.aside = False
+                up = up.parent and up.parent.within
+
+
 def main_elements(root: Element) -> list[Element]:
     """The best container and those of its siblings that belong to the article."""
     scored: dict[int, Element] = {}
     for owner, text, linked in blocks(root):
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(1.0, linked / len(text)))
+        points = text_points(text, linked)
         up = owner.parent if owner.tag in ("p", "pre", "blockquote", "li", "h1", "h2", "h3", "h4", "h5", "h6") and owner.parent else owner
         for share in (1.0, 0.5, 0.25):
             if up is None:
@@ -171,6 +214,7 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    keep_wrappers(builder)
     return "\n".join(text for top in main_elements(builder.root) for _, text, _ in blocks(top))
 
 

@@ -234,6 +234,19 @@ def test_page_text_is_the_article_alone(spark):
     assert found == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: ("plain", 5), 5: ("deep", 4)}
 
 
+@pytest.mark.parametrize("wrapper", ["page-with-sidebar", "no-sidebar", "post comments-open"])
+def test_wrappers_named_after_other_parts_keep_the_article(wrapper):
+    body = "<p>One, two and three are told here at some length.</p><p>Then four, five, six.</p>"
+    text = "One, two and three are told here at some length.\nThen four, five, six."
+    talk = "<div class=comments>" + "<p>I say, no, never, ever, at all</p>" * 4 + "</div>"
+    side = "<div class=sidebar><p>Read this, too</p></div>"
+    for inner in (f"<article>{body}</article>", f"<main>{body}</main>", f"<div>{body}</div>", f"<div class='{wrapper}'>{body}</div>"):
+        assert pages.main_text(f"<body><div class='{wrapper}'>{side}{inner}{talk}</div><footer>(c)</footer>") == text
+    teaser = "<div class=related><article><p>Another story, in short</p></article></div>"
+    assert pages.main_text(f"<body><div id=content>{body}</div>{teaser}{talk}") == text
+    assert pages.main_text("<body><div class=cookie-notice><p>We use cookies, yes, many</p></div>") == ""
+
+
 def test_classifiers_on_held_out_documents(spark, small_dir):
     folder = small_dir.replace("sf0.001", "sf0.1")
     documents, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
