@@ -1,8 +1,9 @@
 """The main text of web pages, by scoring the tree of elements.
 
 Every paragraph gives points for its length and commas to the elements around it, less
-for text inside links. The element with the most points holds the article; siblings
-that score well or read like paragraphs belong to it too. What pages put inside or
+for text inside links. The element with the most points holds the article. If it lies in
+an article or main element, all of that is the article; otherwise siblings that score well
+belong to it too, as do headings, paragraphs, lists, tables and quotations with few links. What pages put inside or
 beside an article without being part of it (menus, forms, notices, adverts, comments)
 is left out by element and by the words of class and id, unless the words stand on a
 wrapper that holds the article itself.
@@ -40,6 +41,8 @@ BLOCKS = frozenset("address article blockquote body center dd details div dl dt
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Which open element a new one ends, if only inline elements are in between.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Elements that belong to the article beside them, however short they are, unless they are mostly links.
+BESIDE = frozenset("p h1 h2 h3 h4 h5 h6 hgroup ul ol dl table blockquote pre figure section".split())
 KEPT_WHOLE = frozenset(("html", "body", "article", "main"))
 
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -176,7 +179,8 @@ def keep_wrappers(page: TreeBuilder) -> None:
 
 
 def main_elements(root: Element) -> list[Element]:
-    """The best container and those of its siblings that belong to the article."""
+    """The article or main element around the best container, or else the container
+    itself, and those of its siblings that belong to the article."""
     scored: dict[int, Element] = {}
     for owner, text, linked in blocks(root):
         points = text_points(text, linked)
@@ -191,18 +195,22 @@ def main_elements(root: Element) -> list[Element]:
             up = up.parent
     if not scored:
         return []
-    best = max(scored.values(), key=lambda e: e.score)
-    if best.parent is None or best.tag == "body":
+    best = around = max(scored.values(), key=lambda e: e.score)
+    while around.parent is not None and around.tag not in ("article", "main"):
+        around = around.parent
+    best = around if around.tag in ("article", "main") else best
+    if best.parent is None or best.tag in ("body", "main"):
         return [best]
     kept = []
     for other in best.parent.parts:
         if other is best:
             kept.append(best)
         elif isinstance(other, Element) and not other.left_out():
-            lines = list(blocks(other)) if other.tag in ("p", best.tag) else []
+            lines = list(blocks(other)) if other.tag in BESIDE or other.tag == best.tag else []
             size = sum(len(text) for _, text, _ in lines)
             links = sum(linked for _, _, linked in lines)
-            if size and (other.score >= max(10.0, best.score * 0.2) or other.tag == "p" and size > 80 and links < size / 4):
+            beside = other.tag == "p" and size > 80 if best.tag == "article" else other.tag in BESIDE
+            if size and (other.score >= max(10.0, best.score * 0.2) or beside and links < size / 4):
                 kept.append(other)
     return kept
 

@@ -247,6 +247,19 @@ def test_wrappers_named_after_other_parts_keep_the_article(wrapper):
     assert pages.main_text("<body><div class=cookie-notice><p>We use cookies, yes, many</p></div>") == ""
 
 
+@pytest.mark.parametrize("times", [1, 40])
+def test_parts_beside_the_longest_one_stay_in_the_article(times):
+    long = "One, two, three, four and five are told here at some length. " * 3
+    body = f"<div class=body>{f'<p>{long}</p>' * times}</div>"
+    parts = (f"<h1>Title</h1><p>By someone</p>{body}<ul><li>A point</li></ul><table><tr><td>1</td><td>2</td></tr></table>"
+             "<blockquote>Said so</blockquote><section><p>In short</p></section>")
+    text = "\n".join(["Title", "By someone", *[long.strip()] * times, "A point", "1 2", "Said so", "In short"])
+    menu = "<ul><li><a href=/>Home</a></li><li><a href=/a>About</a></li></ul>"
+    assert pages.main_text(f"<body>{menu}<article>{parts}</article><p>(c) Some Firm</p>") == text
+    assert pages.main_text(f"<body>{menu}<main>{parts}</main><p>(c) Some Firm</p>") == text
+    assert pages.main_text(f"<body><div>{parts}{menu}</div>") == text
+
+
 def test_classifiers_on_held_out_documents(spark, small_dir):
     folder = small_dir.replace("sf0.001", "sf0.1")
     documents, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
