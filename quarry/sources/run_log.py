@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.ordering import row_index
+
 RUN_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("experiment_id", T.StringType()),
@@ -106,7 +108,7 @@ def register_versions(events: DataFrame, chosen: DataFrame, stage_col: str, log_
 
     New versions continue each model's highest version; new event ids continue the
     highest event id. Both are aggregations, so the registry log is never collected;
-    the numbering window spans only the chosen rows. Returns the appended events.
+    events are numbered without gaps, in many tasks. Returns the appended events.
     """
     top_version = events.groupBy("model_name").agg(F.max("version").alias("_top"))
     top_event = events.agg(F.max("event_id")).first()[0] or 0
@@ -121,9 +123,10 @@ def register_versions(events: DataFrame, chosen: DataFrame, stage_col: str, log_
         F.lit("transitioned").alias("kind"), F.col(stage_col).alias("to_stage"),
         F.lit(True).alias("archive_existing"), "*")
     both = created.unionByName(moved, allowMissingColumns=True)
-    order = F.row_number().over(_by_all())
+    both = row_index(both.select("_top_event", "model_name", "_version", "kind", "to_stage", "archive_existing", "run_id"),
+                     ["model_name", "_version", "kind"], "_order")
     appended = both.select(
-        (F.col("_top_event") + order).cast("bigint").alias("event_id"), now.alias("ts"), "model_name",
+        (F.col("_top_event") + F.col("_order") + 1).cast("bigint").alias("event_id"), now.alias("ts"), "model_name",
         F.col("_version").alias("version"), "kind", "to_stage", "archive_existing", "run_id")
     appended.write.mode("append").parquet(log_path)
     return appended
@@ -131,7 +134,3 @@ def register_versions(events: DataFrame, chosen: DataFrame, stage_col: str, log_
 
 def _by_model() -> WindowSpec:
     return Window.partitionBy("model_name").orderBy("run_id")
-
-
-def _by_all() -> WindowSpec:
-    return Window.orderBy("model_name", "_version", "kind")

@@ -4,6 +4,7 @@ brute-force reading of the curve."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from quarry.operators.learning import draw_candidates, forest_grid, rank_candidates, stopping_point
 from quarry.plans import churn_models, quality_report, shell_models, text_inference
 from quarry.plans.features import subscribers
+from quarry.session import work_dir
+from quarry.sources.run_log import EVENT_SCHEMA, read_log, register_versions
 from quarry.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -123,3 +126,21 @@ def test_quality_report_carries_every_section(spark, small_dir):
     assert sections >= {"table", "profile", "histogram", "frequency", "correlation", "duplicates"}
     rows = report.where("section = 'table' AND item = 'rows'").first()["value"]
     assert rows == read_table(spark, small_dir, "shell_measures").count()
+
+
+def test_registry_events_are_numbered_without_gaps_in_many_tasks(spark):
+    events = spark.createDataFrame([(7, dt.datetime(2024, 1, 1), "m3", 4, "created", None, None, "old")], "event_id long, ts timestamp, model_name string, version int, kind string, to_stage string, archive_existing boolean, run_id string")
+    chosen = spark.range(400).select(F.concat(F.lit("m"), "id").alias("model_name"), F.concat(F.lit("r"), "id").alias("run_id"),
+                                     F.when(F.col("id") % 2 == 0, "None").otherwise("Staging").alias("stage"))
+    path, coalesce = work_dir(spark, "registry"), "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        register_versions(events, chosen, "stage", path)
+    finally:
+        spark.conf.unset(coalesce)
+    log = read_log(spark, path, EVENT_SCHEMA)
+    rows = log.orderBy("event_id").collect()
+    assert [r.event_id for r in rows] == list(range(8, 608))
+    assert [(r.model_name, r.version, r.kind) for r in rows] == sorted((r.model_name, r.version, r.kind) for r in rows)
+    assert {r.version for r in rows if r.model_name == "m3"} == {5}
+    assert log.select(F.input_file_name()).distinct().count() > 1
