@@ -81,9 +81,10 @@ def _powers(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
-def split_words(texts: Texts, word_bytes: np.ndarray) -> Words:
-    """Lower-case A-Z and split into runs of ``word_bytes``, never across rows."""
-    data = LOWER[texts.data]
+def split_words(texts: Texts, word_bytes: np.ndarray, fold: np.ndarray | None = LOWER) -> Words:
+    """Lower-case A-Z (or replace bytes by ``fold``, or none) and split into runs of
+    ``word_bytes``, never across rows."""
+    data = texts.data if fold is None else fold[texts.data]
     inside = word_bytes[data]
     n = len(data)
     edge = np.zeros(n + 1, dtype=bool)
