@@ -16,7 +16,7 @@ import heapq
 import json
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -35,7 +35,8 @@ KNOWN_WORDS = 2_000_000
 #: Bytes up to which a word is folded. The steps of a fold grow with the square of a word's
 #: length, so the same merges of a longer one are found with a heap.
 FOLDED_BYTES = 200
-_ID_BITS = 17
+#: Bits of a token id, and of a byte's place in a folded word.
+_ID_BITS, _PLACE_BITS = 17, 8
 
 
 @lru_cache(maxsize=2)
@@ -83,24 +84,46 @@ def pair_table(path: str) -> tuple[list[int], list[int]]:
     return places, [merged.get(k, 0) for k in range(max(places) + size)]
 
 
-def merge_ids(path: str, word: Column) -> Column:
-    """Fold the merges of the lowest ranks over an array of byte tokens."""
+def merge_words(path: str, words: Column) -> Column:
+    """Fold the merges of the lowest ranks over every array of byte tokens in ``words``.
+
+    While a word is merged, each of its pieces is one number: the rank of the pair it makes
+    with the next piece, its first byte's place, and its token id. The smallest number is the
+    leftmost pair of the lowest rank, and a merge changes only the pieces beside it.
+    """
     places, merged = (F.from_json(F.lit(json.dumps(x, separators=(",", ":"))), "array<long>") for x in pair_table(path))
+    ids_only, unmerged = (1 << _ID_BITS) - 1, 1 << _ID_BITS
+    low = (1 << _ID_BITS + _PLACE_BITS) - 1
+
+    def let(value: Column, then: Callable[[Column], Column]) -> Column:
+        return F.element_at(F.transform(F.array(value), then), 1)
+
+    def rank(places: Column, merged: Column, left: Column, right: Column) -> Column:
+        # Any entry but the pair's own differs from it above the token id. There is none for
+        # the piece before the first and after the last.
+        own = F.get(merged, F.get(places, left) + right).bitwiseXOR(F.shiftleft(left + 1, _ID_BITS))
+        return F.shiftleft(F.least(own, F.lit(unmerged)), _ID_BITS + _PLACE_BITS)
+
+    def merge(word: Column, places: Column, merged: Column) -> Column:
+        follow = F.slice(word, 2, F.size(word))
+        ranks = F.zip_with(word, follow, lambda a, b: rank(places, merged, a, b).bitwiseOR(a))
+        start = F.concat(F.array(F.lit(unmerged << _ID_BITS + _PLACE_BITS | ids_only)),
+                         F.transform(ranks, lambda r, i: r + F.shiftleft(i.cast("long"), _ID_BITS)))
 
-    def rank(left: Column, right: Column) -> Column:
-        # Anything but the pair's own entry differs from it in the bits above the token id.
-        return F.get(merged, (F.get(places, left) + right).cast("int")).bitwiseXOR(F.shiftleft(left + 1, _ID_BITS))
+        def apply(pieces: Column, best: Column, at: Column) -> Column:
+            token, before, after = F.shiftright(best, _ID_BITS + _PLACE_BITS), F.get(pieces, at - 2), F.get(pieces, at + 1)
+            new = F.array(rank(places, merged, before.bitwiseAND(ids_only), token).bitwiseOR(before.bitwiseAND(low)),
+                          rank(places, merged, token, after.bitwiseAND(ids_only)).bitwiseOR(best.bitwiseAND(low - ids_only)).bitwiseOR(token))
+            return F.concat(F.slice(pieces, 1, at - 2), new, F.slice(pieces, at + 2, F.size(pieces)))
 
-    def merge_best(ids: Column, ranks: Column) -> Column:
-        best = F.array_min(ranks)
-        at = F.array_position(ranks, best).cast("int")
-        return F.when(best < 1 << _ID_BITS, F.concat(F.slice(ids, 1, at - 1), F.array(best), F.slice(ids, at + 2, F.size(ids)))).otherwise(ids)
+        def step(pieces: Column, _: Column) -> Column:
+            return let(F.array_min(pieces), lambda best: F.when(best >= unmerged << _ID_BITS + _PLACE_BITS, pieces).otherwise(
+                let(F.array_position(pieces, best).cast("int"), lambda at: apply(pieces, best, at))))
 
-    def step(ids: Column, _: Column) -> Column:
-        ranks = F.zip_with(ids, F.slice(ids, 2, F.size(ids)), rank)
-        return F.element_at(F.transform(F.array(ranks), lambda r: merge_best(ids, r)), 1)
+        done = F.aggregate(F.sequence(F.lit(2), F.size(word)), start, step)
+        return F.when(F.size(word) < 2, word).otherwise(F.transform(F.slice(done, 2, F.size(done)), lambda p: p.bitwiseAND(ids_only)))
 
-    return F.when(F.size(word) < 2, word).otherwise(F.aggregate(F.sequence(F.lit(2), F.size(word)), word, step))
+    return let(places, lambda p: let(merged, lambda m: F.transform(words, lambda word: merge(word, p, m))))
 
 
 def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -168,18 +191,22 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
         for batch in batches:
             for low in range(0, batch.num_rows, 512):
                 rows = batch.slice(low, 512)
-                out: list[tuple] = []
+                fresh_rows, used, folded, counts, long_words = [], [], [], [0], []
                 for text in rows.column("text"):
                     if len(numbers) > KNOWN_WORDS:
                         numbers, fresh = _Numbers(ranks), True
-                    used = np.fromiter(map(numbers.__getitem__, split.findall(text.as_py() or "")), dtype=np.int32)
-                    new, numbers.new = numbers.new, []
-                    out.append((fresh, used.tobytes(), [single[np.frombuffer(w, np.uint8)] if len(w) <= FOLDED_BYTES else single[:0] for w in new],
-                                [merge_long(w, ranks) for w in new if len(w) > FOLDED_BYTES]))
-                    fresh = False
-                ids = pa.list_(pa.list_(pa.int64()))
-                columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.bool_(), pa.binary(), ids, ids))]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *columns], names=["doc_id", "fresh", "used", "words", "long_words"])
+                    used.append(np.fromiter(map(numbers.__getitem__, split.findall(text.as_py() or "")), dtype=np.int32).tobytes())
+                    # A long word leaves an empty place among the folded ones.
+                    folded += [w if len(w) <= FOLDED_BYTES else b"" for w in numbers.new]
+                    long_words.append([merge_long(w, ranks) for w in numbers.new if len(w) > FOLDED_BYTES])
+                    counts.append(len(folded))
+                    fresh_rows.append(fresh)
+                    numbers.new, fresh = [], False
+                ends = np.cumsum([0, *map(len, folded)]).astype(np.int32)
+                words = pa.ListArray.from_arrays(pa.array(ends), pa.array(single[np.frombuffer(b"".join(folded), np.uint8)]))
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), pa.array(fresh_rows), pa.array(used, pa.binary()), pa.ListArray.from_arrays(pa.array(counts, pa.int32()), words),
+                     pa.array(long_words, pa.list_(pa.list_(pa.int64())))], names=["doc_id", "fresh", "used", "words", "long_words"])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = [i.to_bytes(4, "little") for i in range(len(read_ranks(path)))]
@@ -207,7 +234,7 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return (rows.mapInArrow(number_words, "doc_id long, fresh boolean, used binary, words array<array<long>>, long_words array<array<long>>")
-            .withColumn("words", F.transform("words", lambda word: merge_ids(path, word)))
+            .withColumn("words", merge_words(path, F.col("words")))
             .mapInArrow(look_up, "doc_id long, ids array<int>"))
 
 
@@ -234,14 +261,15 @@ def round_trip_report(encoded: DataFrame, path: str) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = read_pieces(path)
-        names = [str(i) for i in range(len(pieces))]
+        decimals = np.array([f"{i}," for i in range(len(pieces))], dtype="S")
+        decimals = decimals.view(np.uint8).reshape(len(pieces), -1)
         for batch in batches:
             lists = batch.column("ids")
             ends, out = lists.offsets.to_numpy().tolist(), []
             for a, b in zip(ends[:-1], ends[1:]):
-                ids = lists.values[a:b].to_numpy().tolist()
-                listed = ",".join(map(names.__getitem__, ids)).encode()
-                out.append((len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(decode_ids(ids, pieces)).hexdigest()))
+                ids = lists.values[a:b].to_numpy()
+                listed = decimals[ids]
+                out.append((len(ids), hashlib.sha256(listed[listed > 0][:-1]).hexdigest(), hashlib.sha256(decode_ids(ids.tolist(), pieces)).hexdigest()))
             columns = zip(*out) if out else [[]] * 3
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string())))],
                                              names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
