@@ -26,6 +26,8 @@ from quarry.session import work_dir
 
 #: Boundaries of one tile, at most.
 TILE_BOUNDARIES = 64
+#: Tiles solved by one task, on average.
+TILES_PER_TASK = 4096
 
 _PIECES = "piece long, doc_id long, text string, tiled boolean, period_from int, period_to int, boundary long, boundaries int, first long, words binary"
 
@@ -196,8 +198,9 @@ def collapse_repetition(docs: DataFrame, least: int = 12) -> DataFrame:
             columns = zip(*found) if found else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["piece", "period", "start", "stop"])
 
-    fragments = (stored.where("period_from IS NOT NULL").select("piece", "period_from", "period_to", "boundary", "boundaries", "first", "words")
-                 .repartition("piece", "period_from", "boundary").mapInArrow(solve, "piece long, period long, start long, stop long"))
+    # A number of tasks keeps small but slow tiles from being dealt to a few of them.
+    tiles = stored.where("period_from IS NOT NULL").select("piece", "period_from", "period_to", "boundary", "boundaries", "first", "words")
+    fragments = (tiles.repartition(tiles.count() // TILES_PER_TASK + 1, "piece", "period_from", "boundary").mapInArrow(solve, "piece long, period long, start long, stop long"))
     own = Window.partitionBy("piece", "period").orderBy("start", "stop")
     reached = F.max("stop").over(own.rowsBetween(Window.unboundedPreceding, -1))
     runs = (fragments.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
