@@ -99,29 +99,31 @@ def merge_words(path: str, words: Column) -> Column:
         return F.element_at(F.transform(F.array(value), then), 1)
 
     def rank(places: Column, merged: Column, left: Column, right: Column) -> Column:
-        # Any entry but the pair's own differs from it above the token id. There is none for
-        # the piece before the first and after the last.
+        # Any entry but the pair's own differs from it above the token id. After the last
+        # piece there is none.
         own = F.get(merged, F.get(places, left) + right).bitwiseXOR(F.shiftleft(left + 1, _ID_BITS))
         return F.shiftleft(F.least(own, F.lit(unmerged)), _ID_BITS + _PLACE_BITS)
 
     def merge(word: Column, places: Column, merged: Column) -> Column:
-        follow = F.slice(word, 2, F.size(word))
-        ranks = F.zip_with(word, follow, lambda a, b: rank(places, merged, a, b).bitwiseOR(a))
-        start = F.concat(F.array(F.lit(unmerged << _ID_BITS + _PLACE_BITS | ids_only)),
-                         F.transform(ranks, lambda r, i: r + F.shiftleft(i.cast("long"), _ID_BITS)))
+        ranks = F.zip_with(word, F.slice(word, 2, F.size(word)), lambda a, b: rank(places, merged, a, b).bitwiseOR(a))
+        start = F.transform(ranks, lambda r, i: r + F.shiftleft(i.cast("long"), _ID_BITS))
 
-        def apply(pieces: Column, best: Column, at: Column) -> Column:
-            token, before, after = F.shiftright(best, _ID_BITS + _PLACE_BITS), F.get(pieces, at - 2), F.get(pieces, at + 1)
-            new = F.array(rank(places, merged, before.bitwiseAND(ids_only), token).bitwiseOR(before.bitwiseAND(low)),
-                          rank(places, merged, token, after.bitwiseAND(ids_only)).bitwiseOR(best.bitwiseAND(low - ids_only)).bitwiseOR(token))
-            return F.concat(F.slice(pieces, 1, at - 2), new, F.slice(pieces, at + 2, F.size(pieces)))
+        def join(pieces: Column, best: Column, at: Column) -> Column:
+            token = F.shiftright(best, _ID_BITS + _PLACE_BITS)
+
+            def changed(piece: Column, i: Column) -> Column:
+                before = rank(places, merged, piece.bitwiseAND(ids_only), token).bitwiseOR(piece.bitwiseAND(low))
+                joined = rank(places, merged, token, F.get(pieces, at + 1).bitwiseAND(ids_only)).bitwiseOR(piece.bitwiseAND(low - ids_only)).bitwiseOR(token)
+                return F.when((i < at - 2) | (i > at), piece).when(i == at - 2, before).when(i == at - 1, joined).otherwise(F.lit(-1).cast("long"))
+
+            return F.filter(F.transform(pieces, changed), lambda piece: piece >= 0)
 
         def step(pieces: Column, _: Column) -> Column:
             return let(F.array_min(pieces), lambda best: F.when(best >= unmerged << _ID_BITS + _PLACE_BITS, pieces).otherwise(
-                let(F.array_position(pieces, best).cast("int"), lambda at: apply(pieces, best, at))))
+                let(F.array_position(pieces, best).cast("int"), lambda at: join(pieces, best, at))))
 
         done = F.aggregate(F.sequence(F.lit(2), F.size(word)), start, step)
-        return F.when(F.size(word) < 2, word).otherwise(F.transform(F.slice(done, 2, F.size(done)), lambda p: p.bitwiseAND(ids_only)))
+        return F.when(F.size(word) < 2, word).otherwise(F.transform(done, lambda piece: piece.bitwiseAND(ids_only)))
 
     return let(places, lambda p: let(merged, lambda m: F.transform(words, lambda word: merge(word, p, m))))
 
