@@ -4,8 +4,8 @@ seeded shuffles and top-n.
 ``running_totals`` is the building block. An unpartitioned window (or a window
 over one hot group) sends every row of the group to one task. Instead the rows are
 range-partitioned and sorted by Spark, materialized once with ``checkpoint()`` so
-partition numbers are stable, summed within each partition in Arrow batches, and
-finished with a carry per partition. Only the first group of a partition can have
+partition numbers and places in a partition are stable, summed within each partition,
+and finished with a carry per partition. Only the first group of a partition can have
 started in an earlier partition, so the carry table has at most one row per
 partition and is safe to broadcast.
 """
@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +23,9 @@ from quarry.session import checkpoint_root
 
 _ONE = "_rt_one"
 _PID = "_rt_pid"
+_PLACE = "_rt_place"
+# monotonically_increasing_id keeps the row's place in its partition in these bits.
+_PLACE_BITS = (1 << 33) - 1
 
 
 def running_totals(
@@ -50,48 +52,26 @@ def running_totals(
                                else F.col(c))
     sort_exprs = [F.col(c).asc() for c in partition_by]
     sort_exprs += [F.col(c).desc() if descending else F.col(c).asc() for c in order_by]
-    ordered = work.sort(*sort_exprs).checkpoint(eager=True)
-    with_pid = ordered.withColumn(_PID, F.spark_partition_id())
-
-    cum_names = [f"cum_{c}" for c in vals]
-    cum_types = [with_pid.schema[c].dataType for c in vals]
-    out_schema = T.StructType(list(with_pid.schema.fields) +
-                              [T.StructField(n, t) for n, t in zip(cum_names, cum_types)])
-
-    def local_cumsum(batches):
-        last_key, last_tot = None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if partition_by:
-                local = pdf.groupby(partition_by, sort=False, dropna=False)[vals].cumsum()
-            else:
-                local = pdf[vals].cumsum()
-            if last_key is not None:
-                same = pd.Series(True, index=pdf.index)
-                for c, v in zip(partition_by, last_key):
-                    same &= pdf[c] == v
-                local.loc[same, vals] = local.loc[same, vals] + last_tot
-            last_key = tuple(pdf[c].iloc[-1] for c in partition_by)
-            last_tot = local[vals].iloc[-1].to_numpy()
-            for n, c in zip(cum_names, vals):
-                pdf[n] = local[c].to_numpy()
-            yield pdf
-
-    local = with_pid.mapInPandas(local_cumsum, out_schema)
-
-    totals = with_pid.groupBy(_PID, *partition_by).agg(*[F.sum(c).alias(c) for c in vals])
+    ordered = work.sort(*sort_exprs).select("*", F.spark_partition_id().alias(_PID),
+                                            F.monotonically_increasing_id().alias(_PLACE)).checkpoint(eager=True)
+
+    totals = ordered.groupBy(_PID, *partition_by).agg(*[F.sum(c).alias(c) for c in vals])
     w = Window.partitionBy(*partition_by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         _PID, *partition_by, *[F.sum(c).over(w).alias(f"carry_{c}") for c in vals]
     ).where(F.col(f"carry_{_ONE}").isNotNull())
+
+    if partition_by or sums:
+        own = Window.partitionBy(_PID, *partition_by).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, 0)
+        local = ordered.select("*", *[F.sum(c).over(own).alias(f"cum_{c}") for c in vals])
+    else:
+        local = ordered.withColumn(f"cum_{_ONE}", F.col(_PLACE).bitwiseAND(F.lit(_PLACE_BITS)) + 1)
     joined = local.join(F.broadcast(carry), [_PID, *partition_by], "left")
-    out = joined.select(
+    return joined.select(
         *[c for c in df.columns],
         *[(F.col(f"cum_{c}") + F.coalesce(F.col(f"carry_{c}"), F.lit(0))).alias(f"cum_{c}") for c in sums],
         (F.col(f"cum_{_ONE}") + F.coalesce(F.col(f"carry_{_ONE}"), F.lit(0)) - 1).alias(position_col),
     )
-    return out
 
 
 def row_index(df: DataFrame, order_by: Sequence[str], index_col: str = "index") -> DataFrame:

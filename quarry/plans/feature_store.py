@@ -187,11 +187,13 @@ def churn_feature_key_lookup(spark: SparkSession, sf_dir: str, key_value: str =
 
 
 _ATTRS_SQL = ", ".join(f'"{a}"' for a in ATTRIBUTES)
-_MERGE_SQL = f"""
+# The table before any change, and the changes, repeats counted once.
+OLD_AND_CHANGES_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM subscribers),
 old AS (SELECT "{KEY}", {_ATTRS_SQL} FROM d WHERE "{KEY}" IN
         (SELECT "{KEY}" FROM d WHERE "{KEY}" IS NOT NULL GROUP BY 1 HAVING count(*) = 1)),
-ch AS (SELECT DISTINCT * FROM account_updates),
+ch AS (SELECT DISTINCT * FROM account_updates)"""
+_MERGE_SQL = OLD_AND_CHANGES_SQL + f""",
 latest AS (SELECT "{KEY}", {", ".join(
     f'arg_max("{a}", (updated_at, update_id)) FILTER (WHERE "{a}" IS NOT NULL) AS "{a}"' for a in ATTRIBUTES)}
            FROM ch GROUP BY 1),

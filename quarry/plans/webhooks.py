@@ -44,7 +44,7 @@ def parse_events(df: DataFrame, body: str = "body", stage: str = ROUTED_STAGE) -
         F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
         & _is_string(event) & (F.length(event_s) > 0)
         & _is_string(name) & (F.length(name_s) > 0)
-        & _is_string(version) & version_s.rlike("^[0-9]+$")
+        & _is_string(version) & version_s.rlike(r"^[0-9]+\z")
     )
     ok = F.coalesce(well_formed, F.lit(False))
     stage_s = F.try_variant_get(to_stage, "$", "string")

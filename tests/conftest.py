@@ -68,6 +68,13 @@ def _norm(v):
     return v
 
 
+def _close(a, b) -> bool:
+    """Equal, or floats that a sum in another order may have rounded differently."""
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        return all(_close(x, y) for x, y in zip(a, b))
+    return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6))
+
+
 def canonical(pdf: pd.DataFrame) -> list:
     """Rows as sorted tuples with floats rounded and NaN/NA as None."""
     out = [tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
@@ -78,4 +85,5 @@ def assert_same(got: pd.DataFrame, exp: pd.DataFrame) -> None:
     assert list(got.columns) == list(exp.columns)
     a, b = canonical(got), canonical(exp)
     assert len(a) == len(b)
-    assert a == b
+    for x, y in zip(a, b):
+        assert x == y or all(_close(p, q) for p, q in zip(x, y)), (x, y)
