@@ -73,9 +73,11 @@ def test_signature_distance_and_chunks_guarantee_a_shared_key():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_by_word_ids_equal_those_of_whole_texts(name):
     whole = Tokenizer.from_file(tokenizer_file(name))
-    whole.encode_special_tokens = True
     encoder = TextEncoder(tokenizer_file(name))
-    odd = ["it's  a   test \n new\tline ", "   x　 y", "don't  <|endoftext|> stop", "a\x1cb \x1c c", "é ́x 12 345", "日本 語 !!! ??"]
+    rng = random.Random(6)
+    letters = [*range(32, 127), *range(160, 0x180), 0x130, 0x301, 0x307, 0x3042, 0x4E00, 0x1F600, 10, 9, 0x2003]
+    odd = ["".join(chr(rng.choice(letters)) for _ in range(rng.randint(1, 60))) for _ in range(3000)]
+    odd += ["ANKARA'DAK\u0130, \u0130!", "a <|endoftext|> b", "it's  a   test \n new\tline ", "   x　 y", "don't  <|endoftext|> stop", "a\x1cb \x1c c", "é ́x 12 345", "日本 語 !!! ??"]
     for text in odd + [t for t in texts() if t]:
         assert encoder.encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
