@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 
 def keep_where(docs: DataFrame, decide: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """Keep the rows whose text ``decide`` answers with true, with all columns."""
-    at = docs.columns.index("text")
+    """Keep the rows whose text ``decide`` answers with true, with all columns. Only texts
+    are sent to Python, and only answers come back."""
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(decide(batch.column(at))))
+    @F.arrow_udf("boolean")
+    def keep(text: pa.Array) -> pa.Array:
+        return pa.array(decide(text))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(keep(F.col("text").cast("string")))
 
 
 def text_key(docs: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +38,9 @@ POSITIONS, BITS = 40, 16
 CHUNK_ERRORS = 1
 #: Chance that a pair right at the wanted similarity lies beyond the signature distance.
 MISS = 1e-4
-#: Documents compared at once; larger candidate groups are compared block by block.
-BLOCK = 1000
+#: Documents and bytes of text compared at once, on average; larger candidate groups are
+#: compared block by block.
+BLOCK, BLOCK_BYTES = 1000, 4 << 20
 
 _FACTORS = mixed(np.arange(1, POSITIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -98,9 +100,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], length: int, masks: np.ndarray) -
         flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
         ends = np.arange(len(sizes) + 1, dtype=np.int32) * len(masks)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
+            [batch.column("doc_id"), batch.column("text_key"), pc.binary_length(batch.column("text")).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
              pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-            names=["doc_id", "text_key", "n_shingles", "set_a", "set_b", "keys"])
+            names=["doc_id", "text_key", "n_bytes", "n_shingles", "set_a", "set_b", "keys"])
 
 
 def _confirm(table: pa.Table, length: int, percent: int, distance: int) -> pa.Table:
@@ -158,12 +160,12 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
             .withColumn("text_key", F.xxhash64("text")))
     rows.mapInArrow(partial(_sketch, length=length, masks=chunk_masks(distance)),
-                    "doc_id long, text_key long, n_shingles long, set_a long, set_b long, keys array<long>").write.parquet(path)
+                    "doc_id long, text_key long, n_bytes long, n_shingles long, set_a long, set_b long, keys array<long>").write.parquet(path)
     sketches = spark.read.parquet(path)
     filled = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     # One document stands for all that have the same set; set_a names the set from here on.
-    sets = (filled.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "text_key")).alias("r"))
-            .select("set_a", "r.doc_id", "r.text_key"))
+    sets = (filled.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "text_key", "n_bytes")).alias("r"))
+            .select("set_a", "r.doc_id", "r.text_key", "r.n_bytes"))
 
     # Candidates: each member of a bucket is linked with the bucket's smallest one.
     entries = (filled.join(sets, ["set_a", "doc_id", "text_key"], "left_semi")
@@ -172,8 +174,10 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     candidates = components(entries.join(shared, "key").select("a", "b"))
 
     # Confirmation: groups are cut into blocks, and each pair of blocks is one task's work.
-    blocks = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = (candidates.join(blocks, "component").join(sets.withColumnRenamed("set_a", "node"), "node")
+    members = candidates.join(sets.withColumnRenamed("set_a", "node"), "node")
+    size = F.greatest(F.count("*") / BLOCK, F.sum("n_bytes") / BLOCK_BYTES)
+    blocks = members.groupBy("component").agg(F.ceil(size).cast("int").alias("blocks"))
+    members = (members.join(blocks, "component")
                .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
     texts = (rows.join(members, ["doc_id", "text_key"])
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
