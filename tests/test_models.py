@@ -13,7 +13,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quarry.operators.learning import draw_candidates, forest_grid, rank_candidates, stopping_point
+from quarry.operators.gradient_trees import stopping_point
+from quarry.operators.learning import draw_candidates, forest_grid, rank_candidates
 from quarry.plans import churn_models, quality_report, shell_models, text_inference
 from quarry.plans.features import subscribers
 from quarry.session import work_dir
