@@ -11,7 +11,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a Python worker remembers, and the longest one that is kept.
-KNOWN_WORDS, KNOWN_LENGTH = 1_000_000, 64
+KNOWN_WORDS, KNOWN_LENGTH = 500_000, 64
 
 _ODD_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD_START = re.compile(r" (?=\S)")
