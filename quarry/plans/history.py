@@ -145,6 +145,20 @@ FROM registry_events WHERE kind = 'created'"""
 MODEL_VERSIONS_SQL = _MODEL_VERSIONS_SQL
 
 
+def lasting_events(ev: DataFrame) -> DataFrame:
+    """The events that the stages of a registry log depend on, now and after any further
+    events: for each version its creation, its last change of stage and its last archiving
+    event for each stage. Columns stay; a busy model's log shrinks to a few rows a version."""
+    stage = normalize_stage("to_stage")
+    applied = F.col("kind").isin("transitioned", "approved")
+    archives = applied & F.col("archive_existing") & stage.isin(*STAGES_ARCHIVED_BY_PROMOTION)
+    roles = F.array_compact(F.array(F.when(F.col("kind") == "created", F.lit("created")), F.when(applied, F.lit("last")),
+                                    F.when(archives, F.concat(F.lit("archives "), stage))))
+    order = F.struct("ts", "event_id", stage.alias("stage"), F.struct(*ev.columns).alias("event"))
+    return (ev.select("model_name", "version", order.alias("e"), F.explode(roles).alias("role"))
+            .groupBy("model_name", "version", "role").agg(F.max("e").alias("e")).select("e.event.*").distinct())
+
+
 def version_stages(ev: DataFrame) -> DataFrame:
     """The current stage of every created version of a registry log.
 

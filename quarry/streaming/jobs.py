@@ -9,15 +9,16 @@ checkpoint, so a restart resumes where the last committed micro-batch ended:
   go to a quarantine and are remembered in the same way;
 - prediction monitor: each micro-batch records the counts of its new rows per model
   version and scoring day, and readers add them up;
-- registry stages: each micro-batch is appended to an event log partitioned by
-  model bucket, and only the buckets it touched are recomputed and replaced in
-  the stage table;
+- registry stages: each micro-batch stores those of its events that can still matter,
+  by model bucket, and only the buckets it touched are derived anew and replaced in the
+  stage table;
 - webhook router: valid payloads are stored by the day of their event, which a
   re-delivery repeats, and the matches of the days that a micro-batch touches are
   derived anew, so the earliest delivery counts even if it arrives last.
 
 ``foreachBatch`` writes go to folders named by batch id and are overwritten when
-a batch is replayed, which makes them idempotent.
+a batch is replayed, which makes them idempotent. Folders of small batches are merged
+as they add up (``quarry.streaming.batches``), so that a lookup reads few files.
 """
 
 from __future__ import annotations
@@ -30,10 +31,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from quarry.functions.scalars import utc_day
-from quarry.plans.history import version_stages
+from quarry.plans.history import lasting_events, version_stages
 from quarry.plans.webhooks import parse_events
 from quarry.session import work_dir
 from quarry.sources.run_log import EVENT_SCHEMA
+from quarry.streaming.batches import committed_batches, read_batches, write_batch
 
 SCORES_SCHEMA = T.StructType([
     T.StructField("score_id", T.LongType()),
@@ -83,17 +85,20 @@ def touched_days(rows: DataFrame) -> list:
     return [r[0] for r in rows.select("day").distinct().collect()]
 
 
+IDS_SCHEMA = T.StructType([T.StructField("score_id", T.LongType()), T.StructField("day", T.DateType())])
+STORED_SCORES_SCHEMA = T.StructType([*SCORES_SCHEMA, T.StructField("day", T.DateType())])
+
+
 def new_scores(batch: DataFrame, batch_id: int, stored: Sequence[str]) -> DataFrame:
     """Each score id of the batch once, without those that earlier batches have in the
-    ``stored`` folders. Copies share their scoring time, so only the batch's own days
+    ``stored`` tables. Copies share their scoring time, so only the batch's own days
     are read; the batch's own folder is left out, which makes a replay safe."""
     rows = batch.dropDuplicates(["score_id"]).withColumn("day", utc_day("scored_at"))
     if batch_id == 0:
         return rows
     days = touched_days(rows)
-    for folder in stored:
-        earlier = (batch.sparkSession.read.schema("score_id long, batch_id long, day date").option("basePath", folder).parquet(folder)
-                   .where((F.col("batch_id") < batch_id) & F.col("day").isin(days)))
+    for table in stored:
+        earlier = read_batches(batch.sparkSession, table, IDS_SCHEMA, batch_id).where(F.col("day").isin(days))
         rows = rows.join(earlier.select("score_id"), "score_id", "left_anti")
     return rows
 
@@ -109,9 +114,7 @@ def ingest_scores(stream: DataFrame, table: str, quarantine: str, checkpoint: st
         rows = new_scores(batch, batch_id, [table, quarantine]).persist()
         good = good_probability(F.col("probability"))
         for part, folder in ((rows.where(good), table), (rows.where(~good), quarantine)):
-            # Rebalancing gathers a day's rows into few files and still splits a busy day.
-            (part.select(*SCORES_SCHEMA.names, "day").hint("rebalance", "day")
-             .write.mode("overwrite").partitionBy("day").parquet(f"{folder}/batch_id={batch_id}"))
+            write_batch(part.select(*SCORES_SCHEMA.names, "day"), folder, batch_id, "day")
         rows.unpersist()
 
     run_to_end(stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint))
@@ -122,8 +125,7 @@ def churn_scores_stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = work_dir(spark, "scores-ingest")
     ingest_scores(file_stream(spark, sf_dir, "churn_scores", SCORES_SCHEMA), f"{base}/table",
                   f"{base}/quarantine", f"{base}/checkpoint")
-    stored = T.StructType([*SCORES_SCHEMA, T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType())])
-    return spark.read.schema(stored).parquet(f"{base}/table").select(*SCORES_SCHEMA.names, "day")
+    return read_batches(spark, f"{base}/table", STORED_SCORES_SCHEMA, committed_batches(spark, f"{base}/checkpoint"))
 
 
 # --- prediction monitor ---------------------------------------------------------------
@@ -131,6 +133,11 @@ def churn_scores_stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 MONITOR_KEYS = ["model_name", "model_version", "day"]
 
 
+COUNTS_SCHEMA = T.StructType([
+    T.StructField("model_name", T.StringType()), T.StructField("model_version", T.IntegerType()), T.StructField("day", T.DateType()),
+    *[T.StructField(c, T.LongType()) for c in ("rows", "labeled", "predicted", "positives", "correct")]])
+
+
 def monitor_counts(rows: DataFrame) -> DataFrame:
     """Counts per model version and scoring day."""
     has_pred = F.col("prediction").isNotNull()
@@ -143,6 +150,11 @@ def monitor_counts(rows: DataFrame) -> DataFrame:
         F.count_if(labeled & (F.col("label") == F.col("prediction"))).alias("correct"))
 
 
+def summed_counts(counts: DataFrame) -> DataFrame:
+    """One row per model version and scoring day from the counts of several batches."""
+    return counts.groupBy(*MONITOR_KEYS).agg(*[F.sum(c).alias(c) for c in counts.columns if c not in MONITOR_KEYS])
+
+
 def monitor_rates(counts: DataFrame) -> DataFrame:
     return counts.select(
         *MONITOR_KEYS, "rows", "labeled",
@@ -157,26 +169,23 @@ def monitor_scores(stream: DataFrame, table: str, checkpoint: str) -> None:
 
     def record(batch: DataFrame, batch_id: int) -> None:
         rows = new_scores(batch, batch_id, [ids]).persist()
-        (rows.select("score_id", "day").hint("rebalance", "day")
-         .write.mode("overwrite").partitionBy("day").parquet(f"{ids}/batch_id={batch_id}"))
-        monitor_counts(rows).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        write_batch(rows.select("score_id", "day"), ids, batch_id, "day")
+        write_batch(monitor_counts(rows), table, batch_id, reduce=summed_counts)
         rows.unpersist()
 
     run_to_end(stream.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint))
 
 
-def current_monitor(spark: SparkSession, table: str) -> DataFrame:
-    """Counts per model version and day summed over the recorded batches, as rates."""
-    recorded = spark.read.option("basePath", table).parquet(table)
-    counts = [c for c in recorded.columns if c not in MONITOR_KEYS and c != "batch_id"]
-    return monitor_rates(recorded.groupBy(*MONITOR_KEYS).agg(*[F.sum(c).alias(c) for c in counts]))
+def current_monitor(spark: SparkSession, table: str, checkpoint: str) -> DataFrame:
+    """Counts per model version and day summed over the finished batches, as rates."""
+    return monitor_rates(summed_counts(read_batches(spark, table, COUNTS_SCHEMA, committed_batches(spark, checkpoint))))
 
 
 def score_monitor_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row count, positive rate and accuracy per model version and scoring day."""
     base = work_dir(spark, "scores-monitor")
     monitor_scores(file_stream(spark, sf_dir, "churn_scores", SCORES_SCHEMA), f"{base}/table", f"{base}/checkpoint")
-    return current_monitor(spark, f"{base}/table")
+    return current_monitor(spark, f"{base}/table", f"{base}/checkpoint")
 
 
 # --- registry stages ----------------------------------------------------------------------
@@ -186,19 +195,18 @@ def stage_bucket(model_name: Column) -> Column:
 
 
 def maintain_stages(stream: DataFrame, log: str, stages: str, checkpoint: str) -> None:
-    """Append each micro-batch to the event log and replace the current stages of
-    the buckets it touched, derived from every logged event of those buckets."""
+    """Store the lasting events of each micro-batch in ``log`` and replace the current
+    stages of the buckets it touched. Merged batches keep only events that still matter,
+    so a batch reads about as many rows as its buckets have versions, not their history."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        events = batch.withColumn("bucket", stage_bucket(F.col("model_name")))
-        events.write.mode("overwrite").partitionBy("bucket").parquet(f"{log}/batch_id={batch_id}")
+        events = batch.select(*EVENT_SCHEMA.names, stage_bucket(F.col("model_name")).alias("bucket"))
         touched = [r["bucket"] for r in events.select("bucket").distinct().collect()]  # at most STAGE_BUCKETS
+        write_batch(events, log, batch_id, "bucket", reduce=lasting_events)
         if not touched:
             return
-        logged = (spark.read.option("basePath", log).parquet(log)
-                  .where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(touched)))
-        current = version_stages(logged.select(*EVENT_SCHEMA.names)).withColumn(
-            "bucket", stage_bucket(F.col("model_name")))
+        logged = read_batches(spark, log, events.schema, batch_id + 1).where(F.col("bucket").isin(touched))
+        current = version_stages(logged).withColumn("bucket", stage_bucket(F.col("model_name")))
         (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(stages))
 
@@ -230,12 +238,16 @@ def active_subscriptions(subscriptions: DataFrame) -> DataFrame:
 
 def match_subscriptions(deliveries: DataFrame, subs: DataFrame) -> DataFrame:
     """Deliveries matched to subscriptions listening to their event, for their model or
-    for every model."""
-    return deliveries.join(subs, "event").where(F.col("sub_model").isNull() | (F.col("sub_model") == F.col("model_name")))
+    for every model. Events have few different values, so subscriptions of one model are
+    joined on it as well."""
+    own = deliveries.join(subs.where("sub_model IS NOT NULL").withColumn("model_name", F.col("sub_model")), ["event", "model_name"])
+    return own.unionByName(deliveries.join(subs.where("sub_model IS NULL"), "event"))
 
 
-VALID_SCHEMA = ("delivery_id long, received_at timestamp, event string, model_name string, version int, to_stage string, "
-                "webhook_id string, batch_id long, day date")
+VALID_SCHEMA = T.StructType([
+    T.StructField("delivery_id", T.LongType()), T.StructField("received_at", T.TimestampType()), T.StructField("event", T.StringType()),
+    T.StructField("model_name", T.StringType()), T.StructField("version", T.IntegerType()), T.StructField("to_stage", T.StringType()),
+    T.StructField("webhook_id", T.StringType()), T.StructField("day", T.DateType())])
 
 
 def body_field(name: str, kind: str) -> Column:
@@ -263,11 +275,9 @@ def route_webhooks(stream: DataFrame, subscriptions: DataFrame, out: str, quaran
         parsed.where("malformed").write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         valid = parsed.where("NOT malformed")
         days = touched_days(valid)
-        (valid.select("delivery_id", "received_at", "event", "model_name", "version", "to_stage", "webhook_id", "day")
-         .hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{seen}/batch_id={batch_id}"))
+        write_batch(valid.select(*VALID_SCHEMA.names), seen, batch_id, "day")
         parsed.unpersist()
-        stored = (spark.read.schema(VALID_SCHEMA).option("basePath", seen).parquet(seen)
-                  .where((F.col("batch_id") <= batch_id) & F.col("day").isin(days)))
+        stored = read_batches(spark, seen, VALID_SCHEMA, batch_id + 1).where(F.col("day").isin(days))
         first = (stored.where("webhook_id IS NOT NULL").groupBy("day", "webhook_id")
                  .agg(F.min(F.struct("received_at", "delivery_id", "event", "model_name", "version", "to_stage")).alias("d"))
                  .select("day", "d.*"))

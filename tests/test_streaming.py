@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import history
 from quarry.session import work_dir
+from quarry.streaming import batches as B
 from quarry.streaming import jobs as J
 from tests.conftest import assert_same, duck
 
@@ -96,7 +97,7 @@ def test_monitor_of_unordered_files_equals_batch(spark, few_days_dir):
     stream = in_random_files(spark, spark.read.parquet(f"{few_days_dir}/churn_scores.parquet"), J.SCORES_SCHEMA)
     for _ in range(2):
         J.monitor_scores(stream(), f"{base}/table", f"{base}/checkpoint")
-    assert_same(J.current_monitor(spark, f"{base}/table").toPandas(), duck(few_days_dir).execute(J.SCORE_MONITOR_STREAM_SQL).df())
+    assert_same(J.current_monitor(spark, f"{base}/table", f"{base}/checkpoint").toPandas(), duck(few_days_dir).execute(J.SCORE_MONITOR_STREAM_SQL).df())
 
 
 def test_router_of_unordered_files_equals_batch(spark, few_days_dir):
@@ -123,3 +124,31 @@ def test_router_survives_malformed_first_batch_and_late_redelivery(spark):
         J.route_webhooks(stream, subs, f"{base}/routed", f"{base}/quarantine", f"{base}/seen", f"{base}/checkpoint")
     got = spark.read.schema(J.ROUTED_SCHEMA).parquet(f"{base}/routed")
     assert sorted((r.delivery_id, r.version) for r in got.collect()) == [(2, 1), (4, None)]
+
+
+def test_folders_cover_every_batch_once():
+    for batches in (0, 1, 9, 10, 237, 1000):
+        covered = [b for level, n in B.folders_of(batches) for b in range(n * B.FAN_IN**level, (n + 1) * B.FAN_IN**level)]
+        assert sorted(covered) == list(range(batches))
+
+
+def test_many_small_batches_end_in_few_files(spark):
+    table, schema = work_dir(spark, "small-batches"), J.IDS_SCHEMA
+    for b in [*range(99), 98, 99]:  # batch 98 is replayed
+        rows = spark.createDataFrame([(b * 2, None), (b * 2 + 1, None)] if b % 7 else [], schema)
+        B.write_batch(rows.withColumn("day", F.date_add(F.lit("2025-01-01").cast("date"), (F.col("score_id") % 2).cast("int"))), table, b, "day")
+    got = B.read_batches(spark, table, schema, 100)
+    assert sorted(r.score_id for r in got.collect()) == [i for i in range(200) if i // 2 % 7]
+    assert len(got.inputFiles()) == 2  # one for each day
+    assert B.read_batches(spark, table, schema, 57).count() == 2 * sum(b % 7 > 0 for b in range(57))
+
+
+def test_lasting_events_give_the_same_stages(spark, odd_dir):
+    events = history.events(spark, odd_dir).persist()
+    part = F.pmod(F.xxhash64("event_id"), F.lit(3))
+    merged = events.where("false")
+    for k in range(3):
+        merged = history.lasting_events(merged.unionByName(events.where(part == k)))
+    merged = merged.persist()
+    assert merged.count() < events.count()
+    assert_same(history.version_stages(merged).toPandas(), history.version_stages(events).toPandas())
