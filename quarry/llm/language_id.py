@@ -8,7 +8,6 @@ learn only what separates the two.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
@@ -43,7 +42,6 @@ FAMILY_OF = {lang: family for family, langs in FAMILIES.items() for lang in lang
 
 _LETTERS = LOWER.copy()
 _LETTERS[[i for i in range(128) if not chr(i).isalpha()]] = 32
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def trigram_buckets(texts: Texts) -> np.ndarray:
@@ -170,7 +168,7 @@ def identify_languages(docs: DataFrame) -> DataFrame:
                 scores.append(sure)
             score = np.concatenate(scores or [np.zeros(0)])
             for i, text in enumerate(batch.column("text")):
-                if not _LETTER.search(text.as_py() or ""):
+                if not any(map(str.isalpha, text.as_py() or "")):
                     langs[i], score[i] = UNKNOWN, 0.0
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(langs, pa.string()), pa.array(score)],
                                              names=["doc_id", "held_out", "lang_pred", "score"])

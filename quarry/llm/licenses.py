@@ -9,32 +9,38 @@ around it. Only DataFrame functions are used, and no rows are moved.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import read_table
 
-#: Names under which licences are referred to, by SPDX identifier.
+#: Names of licences by SPDX identifier, in lower case, without the word licence and without zeros at the end of a version.
 NAMES = {
-    "MIT": ["the mit license", "mit", "the mit licence"],
-    "Apache-2.0": ["the apache license version 2 0", "apache 2 0", "the apache 2 0 license", "apache license 2 0",
-                   "the apache license version 2 0 the license"],
-    "GPL-2.0": ["the gnu general public license version 2", "the gnu gpl v2", "gpl 2 0"],
-    "GPL-3.0": ["the gnu general public license version 3", "the gnu gpl v3", "gpl 3 0"],
-    "LGPL-3.0": ["the gnu lesser general public license version 3"],
-    "AGPL-3.0": ["the gnu affero general public license version 3"],
-    "MPL-2.0": ["the mozilla public license version 2 0"],
-    "BSD-2-Clause": ["the bsd 2 clause license"],
-    "BSD-3-Clause": ["the bsd 3 clause license", "a bsd style license"],
-    "ISC": ["the isc license"],
-    "CC0-1.0": ["cc0 1 0", "cc0"],
-    "CC-BY-4.0": ["cc by 4 0", "a creative commons attribution 4 0 international license"],
-    "CC-BY-SA-4.0": ["cc by sa 4 0", "a creative commons attribution sharealike 4 0 international license"],
-    "CC-BY-NC-4.0": ["cc by nc 4 0", "a creative commons attribution noncommercial 4 0 international license"],
+    "MIT": ["mit", "expat", "mit expat"],
+    "Apache-2.0": ["apache 2", "apache", "apache software 2", "apache software"],
+    "GPL-2.0": ["gpl 2", "gnu gpl 2", "gnu general public 2"],
+    "GPL-3.0": ["gpl 3", "gnu gpl 3", "gnu general public 3"],
+    "LGPL-2.1": ["lgpl 2 1", "gnu lgpl 2 1", "gnu lesser general public 2 1"],
+    "LGPL-3.0": ["lgpl 3", "gnu lgpl 3", "gnu lesser general public 3"],
+    "AGPL-3.0": ["agpl 3", "gnu agpl 3", "gnu affero general public 3"],
+    "MPL-2.0": ["mpl 2", "mozilla public 2"],
+    "EPL-2.0": ["epl 2", "eclipse public 2"],
+    "BSL-1.0": ["bsl 1", "boost software 1"],
+    "BSD-2-Clause": ["bsd 2 clause", "2 clause bsd", "simplified bsd"],
+    "BSD-3-Clause": ["bsd 3 clause", "3 clause bsd", "new bsd", "modified bsd", "bsd style"],
+    "0BSD": ["0bsd", "zero clause bsd"],
+    "ISC": ["isc"],
+    "Zlib": ["zlib"],
+    "Unlicense": ["unlicense"],
+    "CC0-1.0": ["cc0 1", "cc0"],
+    "CC-BY-4.0": ["cc by 4", "creative commons attribution 4"],
+    "CC-BY-SA-4.0": ["cc by sa 4", "creative commons attribution sharealike 4"],
+    "CC-BY-NC-4.0": ["cc by nc 4", "creative commons attribution noncommercial 4"],
 }
-#: Beginnings of sentences that refer to a licence by name.
-OPENINGS = ["licensed under", "released under", "distributed under", "available under", "this work is licensed under",
-            "this software is licensed under", "this project is licensed under"]
+#: Licences that can be given with all of their later versions.
+WITH_LATER = ["GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"]
 
 #: Sentences of licence texts and of the notices that licences ask for.
 TEXT_SENTENCES = {
@@ -70,20 +76,28 @@ TEXT_RULES = [
 ]
 
 #: Every known sentence has one of these in it, so texts without them need no normalising.
-MARKS = "licens|licenc|permission|redistribut|reserved|under\\W+((the|a)\\W+)?(mit|apache|gpl|gnu|mozilla|bsd|isc|cc|creative)"
+MARKS = ("licens|licenc|permission|redistribut|reserved|"
+         "under\\W+(?:\\w+\\W+){0,9}?(?:mit|expat|apache|gnu|[al]?gpl|mpl|epl|bsl|boost|mozilla|eclipse|0?bsd|isc|zlib|cc|creative)")
+
+#: How a sentence begins that puts something under a licence, and what may follow the name.
+_UNDER = ("(?:(?:\\w+ ){1,6}(?:is|are) )?(?:dual )?(?:made )?(?:licensed|released|distributed|available|published|provided) under "
+          "(?:either (?:of )?)?(?:the terms (?:and conditions )?of )?(?:either )?")
+_TAG = "spdx license identifier "
+_AFTER = "(?: the license)?(?= (?:\\||(?:see|as|which|unless|you|for) ))"
+_VERSION, _LATER = "(?:(?:(?: )?v(?: )?| version | )\\d\\b(?: \\d\\b)?)", " or later| or any later version| or at your option any later version"
+_DATE = "(?: \\d{1,2})? [a-z]+ \\d{4}"
 
 
-def known_sentences() -> dict[str, str]:
-    """Identifiers by normalised sentence."""
-    named = {f"{opening} {name}": f"name:{spdx}" for spdx, names in NAMES.items() for name in names for opening in OPENINGS}
-    tagged = {" ".join(f"spdx license identifier {spdx}".lower().replace("-", " ").replace(".", " ").split()): f"name:{spdx}" for spdx in NAMES}
-    return named | tagged | {" ".join(s.split()): key for key, s in TEXT_SENTENCES.items()}
+def licence_names(names: dict[str, list[str]]) -> dict[str, str]:
+    """SPDX identifiers by name."""
+    later = {f"{name} or later": f"{spdx}-or-later" for spdx in WITH_LATER for name in names.get(spdx, [])}
+    return {name: spdx for spdx, group in names.items() for name in group} | later
 
 
-def rules() -> list[tuple[str, list[str]]]:
+def rules(names: dict[str, list[str]], text_rules: list[tuple[str, list[str]]]) -> list[tuple[str, list[str]]]:
     """All rules in order. Rights reserved right before a licence belong to its notice."""
-    texts = [(name, start + run) for name, run in TEXT_RULES for start in (["all-rights"], []) if start != run]
-    return texts + [(spdx, [f"name:{spdx}"]) for spdx in NAMES]
+    texts = [(name, start + run) for name, run in text_rules for start in (["all-rights"], []) if start != run]
+    return texts + [(spdx, [f"name:{spdx}"]) for spdx in dict.fromkeys(licence_names(names).values())]
 
 
 def _normalised(text: Column) -> Column:
@@ -95,21 +109,44 @@ def _normalised(text: Column) -> Column:
     return F.regexp_replace(words, f"neither{gap}the{gap}name{gap}of (?:[^ ]+ ){{1,20}}?nor ", "neither the name of the copyright holder nor ")
 
 
-def sentence_ids(text: Column) -> Column:
+def _references(names: dict[str, list[str]]) -> str:
+    """A pattern of sentences and titles that name licences, with plain spaces."""
+    stems = sorted({re.sub("(?: \\d)+$", "", name) for group in names.values() for name in group}, key=lambda n: (-len(n), n))
+    stem = f"(?:{'|'.join(stems)})"
+    one = (f"(?:the |an? )?{stem}(?=\\s|v\\d)(?: licen[sc]e)?{_VERSION}?(?: international| universal)?(?: public)?(?: licen[sc]e)?(?: only|{_LATER})?")
+    some = f"{one}(?: (?:or|and) {one})*"
+    title = f"(?:the )?{stem} licen[sc]e{_VERSION}?(?:{_DATE})?(?= \\|)"
+    return f"{_UNDER}{some}{_AFTER}|{_TAG}{some}(?= )|{title}"
+
+
+def _named(sentence: Column, known: Column) -> Column:
+    """The identifiers of the licences that a sentence names."""
+    bare = F.regexp_replace(sentence, f"^(?:.*? under (?:either (?:of )?)?(?:the terms (?:and conditions )?of )?(?:either )?|{_TAG})|(?: the license|{_DATE})$", "")
+
+    def identifier(name: Column) -> Column:
+        for pattern, new in (("^(?:the|an?) | international(?: public)?| universal| licen[sc]e| only$", ""), (f"(?:{_LATER})$", " or later"),
+                             ("(?: ?v ?| version )(?=\\d)", " "), ("(?<=\\d) 0(?= |$)", "")):
+            name = F.regexp_replace(name, pattern, new)
+        return F.concat(F.lit("name:"), F.try_element_at(known, name))
+
+    return F.array_compact(F.transform(F.split(bare, " (?:or|and) (?!later|any|at )"), identifier))
+
+
+def sentence_ids(text: Column, names: dict[str, list[str]] = NAMES, sentences: dict[str, str] = TEXT_SENTENCES) -> Column:
     """The identifiers of the known licence sentences in a text, in order."""
-    sentences = known_sentences()
-    known = F.create_map(*(F.lit(x) for pair in sentences.items() for x in pair))
-    # Sentences may have breaks in them; identifier tags may not.
-    wrapped = [s if s.startswith("spdx ") else s.replace(" ", " (?:\\| )*+") for s in sentences]
-    pattern = f"(?<=\\| )(?:{'|'.join(wrapped)})(?= \\|)"
-    found = F.regexp_extract_all(_normalised(text), F.lit(pattern), F.lit(0))
-    return F.transform(found, lambda s: F.try_element_at(known, F.replace(s, F.lit("| "), F.lit(""))))
+    texts = {" ".join(s.split()): key for key, s in sentences.items()}
+    known, named = (F.create_map(*(F.lit(x) for pair in table.items() for x in pair)) for table in (texts, licence_names(names)))
+    # Sentences may have breaks in them.
+    wrapped = [s.replace(" ", " (?:\\| )*+") for s in (*texts, _references(names).replace("(?= ", "(?=\\s"))]
+    pattern = f"(?<=\\| )(?:(?:{'|'.join(wrapped[:-1])})(?= \\|)|{wrapped[-1]})"
+    found = F.transform(F.regexp_extract_all(_normalised(text), F.lit(pattern), F.lit(0)), lambda s: F.replace(s, F.lit("| "), F.lit("")))
+    return F.flatten(F.transform(found, lambda s: F.when(F.map_contains_key(known, s), F.array(F.try_element_at(known, s))).otherwise(_named(s, named))))
 
 
-def match_rules(ids: Column) -> Column:
+def match_rules(ids: Column, ordered_rules: list[tuple[str, list[str]]]) -> Column:
     """The licences whose rules match a run of ``ids``. Rules are tried in order, and
     what one has matched is not open to the next; each licence is named once."""
-    ordered = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(f"<{'><'.join(run)}>").alias("run")) for name, run in rules()))
+    ordered = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(f"<{'><'.join(run)}>").alias("run")) for name, run in ordered_rules))
     start = F.struct(F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">")).alias("left"), F.array().cast("array<string>").alias("names"))
     done = F.aggregate(ordered, start, lambda seen, rule: F.struct(
         F.replace(seen["left"], rule["run"], F.lit("|")).alias("left"),
@@ -117,16 +154,21 @@ def match_rules(ids: Column) -> Column:
     return done["names"]
 
 
-def scan_licenses(docs: DataFrame) -> DataFrame:
+def scan_licenses(docs: DataFrame, names: dict[str, list[str]] = NAMES, sentences: dict[str, str] = TEXT_SENTENCES,
+                  text_rules: list[tuple[str, list[str]]] = TEXT_RULES) -> DataFrame:
     """For each row: doc_id, sentences (identifiers found) and licenses (SPDX names, or
     ``proprietary``). NULL and empty texts, and texts without known sentences, have
-    empty lists; repeated rows are scanned alike and other columns are ignored."""
+    empty lists; repeated rows are scanned alike and other columns are ignored.
+
+    ``names``, ``sentences`` and ``text_rules`` replace the tables of licence names,
+    normalised sentences and rules; each sentence needs one of the words of ``MARKS``."""
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     # Most texts mention no licence; one search spares them the normalising.
-    ids = F.when(F.lower("text").rlike(MARKS), sentence_ids(F.col("text")))
-    found = found.select("doc_id", F.coalesce(ids, F.array().cast("array<string>")).alias("sentences"))
+    ids = F.when(F.lower("text").rlike(MARKS), sentence_ids(F.col("text"), names, sentences))
     none = F.array().cast("array<string>")
-    return found.select("doc_id", "sentences", F.when(F.size("sentences") > 0, match_rules(F.col("sentences"))).otherwise(none).alias("licenses"))
+    found = found.select("doc_id", F.coalesce(ids, none).alias("sentences"))
+    matched = match_rules(F.col("sentences"), rules(names, text_rules))
+    return found.select("doc_id", "sentences", F.when(F.size("sentences") > 0, matched).otherwise(none).alias("licenses"))
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:

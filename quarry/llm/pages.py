@@ -36,9 +36,17 @@ NOTICE_WORDS = frozenset("cookie cookies consent gdpr login signup popup modal o
 ARTICLE_WORDS = frozenset("article body content entry main page post story text".split())
 #: Elements that stand on lines of their own.
 BLOCKS = frozenset("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header "
-                   "hgroup hr html li main ol p pre section summary table tbody tfoot thead tr ul".split()) | SKIPPED
+                   "hgroup hr html li main ol p pre section summary table tbody tfoot thead tr ul aside dialog footer form head menu nav title".split())
+#: Elements that only an end tag of their own, or of one around them, closes.
+CONTAINERS = BLOCKS | SKIPPED | {"td", "th"}
+#: What a head can hold; anything else ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+#: Headings and paragraphs, whose ids are often made from their own words.
+LINES = frozenset("p h1 h2 h3 h4 h5 h6".split())
 #: Elements that never have content.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Words that mark lists of links. As the id of a section with few links they name its subject.
+LINK_WORDS = frozenset("banner menu navigation promotion related recommended recommendations search sharing social subscription skip".split())
 #: Which open element a new one ends, if only inline elements are in between.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements that belong to the article beside them, however short they are, unless they are mostly links.
@@ -49,7 +57,7 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "words", "hidden", "score", "aside", "within")
+    __slots__ = ("tag", "parent", "parts", "words", "hidden", "score", "aside", "within", "titled", "holder", "open_tags")
 
     def __init__(self, tag: str, parent: Element | None, attributes: dict[str, str | None]):
         self.tag, self.parent, self.parts, self.score = tag, parent, [], 0.0
@@ -57,7 +65,18 @@ class Element:
         self.words = {w.lower() for w in _WORD.findall(names)} if names.strip() else frozenset()
         style = (attributes.get("style") or "").replace(" ", "").lower()
         self.hidden = "hidden" in attributes or "display:none" in style
-        self.aside = tag not in KEPT_WHOLE and not ASIDE_WORDS.isdisjoint(self.words)
+        self.aside = tag not in KEPT_WHOLE and tag not in LINES and not ASIDE_WORDS.isdisjoint(self.words)
+        #: A section marked by its id alone, which may be made from the words of its heading.
+        self.titled = False
+        if self.aside and tag == "section" and not attributes.get("class") and not attributes.get("role"):
+            listed = ASIDE_WORDS & self.words
+            self.aside = 3 * len(listed) > len(self.words)
+            self.titled = self.aside and listed <= LINK_WORDS
+        #: The closest container, from this element upwards, and the tags that an end tag
+        #: can close here: those of all containers, and of what is open inside the closest.
+        self.holder: Element = self if tag in CONTAINERS or parent is None else parent.holder
+        around = frozenset() if parent is None else (parent.holder if self.holder is self else parent).open_tags
+        self.open_tags: frozenset[str] = around if tag in around else around | {tag}
         #: The closest element, from this one upwards, whose words mark it as beside the article.
         self.within: Element | None = self if self.aside else parent and parent.within
 
@@ -84,10 +103,10 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if tag == "body" or self.open.tag == "head" and tag not in IN_HEAD:
+            self.open = self.root
         ended = ENDS.get(tag, set()) | ({"p"} if tag in BLOCKS else set())
-        at = self.open
-        while at.parent is not None and at.tag not in ended and at.tag not in BLOCKS and at.tag not in ("td", "th"):
-            at = at.parent
+        at = self.open.holder
         if at.tag in ended and at.parent is not None:
             self.open = at.parent
             if tag == "tr" and at.tag != "tr" and self.open.tag == "tr" and self.open.parent is not None:
@@ -105,8 +124,10 @@ class TreeBuilder(HTMLParser):
         self.handle_starttag(tag, attrs)  # a slash at the end means nothing in HTML
 
     def handle_endtag(self, tag: str) -> None:
+        if tag not in self.open.open_tags:
+            return
         at = self.open
-        while at is not None and at.tag != tag and (tag in BLOCKS or at.tag not in BLOCKS):
+        while at is not None and at.tag != tag and (tag in CONTAINERS or at.tag not in CONTAINERS):
             at = at.parent
         if at is not None and at.tag == tag and at.parent is not None:
             self.open = at.parent
@@ -154,16 +175,20 @@ def text_points(text: str, linked: int) -> float:
 def keep_wrappers(page: TreeBuilder) -> None:
     """Keep elements whose words mark them as beside the article, but which hold it: those
     around a main element, and those with far more text than the page has outside of
-    marked elements, or with more if an article element is among it."""
+    marked elements, or with more if an article element is among it. Sections with few links
+    that only their id marks stay as well."""
     if not page.asides:
         return
     for element in page.asides:
         element.aside = False
     points = {id(element): 0.0 for element in (None, *page.asides)}
+    chars, links = dict(points), dict(points)
     for owner, text, linked in blocks(page.root):
         points[id(owner.within)] += text_points(text, linked)
+        chars[id(owner.within)] += len(text)
+        links[id(owner.within)] += linked
     for element in page.asides:
-        element.aside = True
+        element.aside = not (element.titled and 4 * links[id(element)] < chars[id(element)])
     around = {id(e.within): e.tag for e in sorted(page.articles, key=lambda e: e.tag)}
     outside, most = points[id(None)], max(points.values())
     for element in page.asides:
@@ -182,6 +207,11 @@ def main_elements(root: Element) -> list[Element]:
     """The article or main element around the best container, or else the container
     itself, and those of its siblings that belong to the article."""
     scored: dict[int, Element] = {}
+
+    def standing(element: Element) -> float:
+        """Points, and what the tag or the words of class and id add to them."""
+        return element.score + (25.0 if element.tag in ("article", "main") else 5.0 * (not ARTICLE_WORDS.isdisjoint(element.words)))
+
     for owner, text, linked in blocks(root):
         points = text_points(text, linked)
         up = owner.parent if owner.tag in ("p", "pre", "blockquote", "li", "h1", "h2", "h3", "h4", "h5", "h6") and owner.parent else owner
@@ -190,12 +220,11 @@ def main_elements(root: Element) -> list[Element]:
                 break
             if id(up) not in scored:
                 scored[id(up)] = up
-                up.score = 25.0 if up.tag in ("article", "main") else 5.0 * (not ARTICLE_WORDS.isdisjoint(up.words))
             up.score += points * share
             up = up.parent
     if not scored:
         return []
-    best = around = max(scored.values(), key=lambda e: e.score)
+    best = around = max(scored.values(), key=standing)
     while around.parent is not None and around.tag not in ("article", "main"):
         around = around.parent
     best = around if around.tag in ("article", "main") else best

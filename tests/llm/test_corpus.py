@@ -7,6 +7,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -167,14 +168,19 @@ def test_licenses_follow_the_order_of_rules(spark):
         "text\nLicensed under the Apache License, Version 2.0.\nYou may not use this file except in compliance with the License.": ["Apache-2.0"],
         f"{notice['bsd-conditions']}. {notice['no-endorsement']}.": ["BSD-3-Clause"],
         f"{notice['bsd-conditions']}.": ["BSD-2-Clause"],
-        "SPDX-License-Identifier: GPL-3.0": [],
+        "// SPDX-License-Identifier: GPL-3.0": ["GPL-3.0"], "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+        "# SPDX-License-Identifier: LGPL-2.1-or-later\nimport x": ["LGPL-2.1-or-later"],
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "MIT License\n\nCopyright (c) 2020 Some Holder": ["MIT"], "   Apache License\n   Version 2.0, January 2004\n": ["Apache-2.0"],
+        "distributed under the terms of the GNU General Public License v3.0": ["GPL-3.0"], "Released under GPLv3 or later.": ["GPL-3.0-or-later"],
+        "It is not licensed under the MIT License.": [], "Licensed under the licence of a friend.": [],
         "Licensed under CC BY-NC 4.0. Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
         "nothing about a license here": [], "": [], None: [],
     }
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(cases)], "doc_id long, text string")
     found = {r.doc_id: r.licenses for r in licenses.scan_licenses(rows).collect()}
     assert [found[i] for i in range(len(cases))] == list(cases.values())
-    assert all(re.search(licenses.MARKS, s) for s in licenses.known_sentences())
+    assert all(re.search(licenses.MARKS, s) for s in licenses.TEXT_SENTENCES.values())
 
 
 def test_licenses_are_found_in_notices_as_files_hold_them(spark):
@@ -262,6 +268,36 @@ def test_parts_beside_the_longest_one_stay_in_the_article(times):
     assert pages.main_text(f"<body><div>{parts}{menu}</div>") == text
 
 
+def test_headings_and_sections_named_after_other_parts_stay():
+    long = "One, two, three, four and five are told here at some length. " * 3
+    body, text = f"<p>{long}</p>", long.strip()
+    parts = (f"<h2 id=related-work>Related work</h2>{body}<h2 id=search>Search</h2>{body}<section id=comments-on-the-method><p>Said, of it</p></section>"
+             "<section id=related-work><p>Others did so</p></section><p class='intro share'>In short</p>")
+    beside = "<section id=comments><p>I say, no, never</p></section><section id=related><a href=/x>Another story</a></section>"
+    teaser = "<article><h3>Another story</h3><p>Told, in short</p></article>"
+    assert pages.main_text(f"<body><article>{parts}{beside}</article>{teaser}") == "\n".join(
+        ["Related work", text, "Search", text, "Said, of it", "Others did so", "In short"])
+
+
+def test_elements_inside_a_line_do_not_cut_it():
+    assert pages.main_text("<p>a<svg><title>x</title></svg> b<script>1</script> c <button><div>no</div></button>d<video></video> e</p>") == "a b c d e"
+    assert pages.main_text("<html><head><title>T</title><body><p>plain") == "plain"
+
+
+@pytest.mark.parametrize("html", ["<b>" * 100_000 + "x", "<p>" + "<b><i>" * 50_000 + "</u>" * 50_000 + "x", "<div>" * 50_000 + "</b></section>" * 50_000 + "x"])
+def test_deeply_nested_pages_take_seconds(html):
+    began = time.monotonic()
+    assert pages.main_text(html) == "x"
+    assert time.monotonic() - began < 20
+
+
+def test_signs_without_letters_have_no_language(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
+    signs = spark.createDataFrame([(-1, "\u00bd \u00b2", None), (-2, "\u2460 12 _", None), (-3, None, None)], docs.schema)
+    found = language_id.identify_languages(docs.unionByName(signs)).where("doc_id < 0").collect()
+    assert {(r.lang_pred, r.score) for r in found} == {("und", 0.0)}
+
+
 def test_classifiers_on_held_out_documents(spark, small_dir):
     folder = small_dir.replace("sf0.001", "sf0.1")
     documents, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
