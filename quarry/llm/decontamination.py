@@ -1,7 +1,7 @@
 """Benchmark passages in training documents: find the words they cover, and remove them.
 
-The benchmark's word windows go to every task as a hash table; each document's own
-windows are looked up in it, and a hit counts only if the words themselves agree.
+The benchmark's word windows go to every task as sorted arrays of hashes; each document's
+own windows are looked up in them, and a hit counts only if the words themselves agree.
 The table has a bounded size: a larger benchmark is handled in parts, one pass over
 the documents for each.
 """
@@ -26,39 +26,65 @@ from quarry.sources.tables import read_table
 #: Characters of benchmark text looked for in one pass; bounds what is sent to the tasks.
 PART_CHARS = 16 << 20
 _FILTER_BITS = 22
+#: Hit windows whose items a task remembers.
+_REMEMBERED = 10_000
 
 
 class WindowIndex:
-    """The word windows of benchmark items, by hash, with their words and their items."""
+    """The word windows of benchmark items as arrays sorted by hash, which take about 30
+    bytes a word. The texts are kept once, to check hits against the words themselves."""
 
     def __init__(self, items: list[tuple[int | None, str]], length: int):
-        found: dict[int, dict[bytes, set]] = defaultdict(lambda: defaultdict(set))
-        self.lengths: set[int] = set()
-        first = 0
+        self.ids = [item for item, _ in items]
+        data, starts, ends, found = [], [], [], []
+        n_bytes = n_words = 0
         for texts in text_slices(pa.array([text for _, text in items], pa.large_string())):
             words = split_words(texts, LETTER_OR_DIGIT)
-            for k, (a, b) in enumerate(zip(words.rows[:-1], words.rows[1:])):
-                if b > a:
-                    size = min(length, int(b - a))
-                    self.lengths.add(size)
-                    for at, code in enumerate(windows(words.hashes[a:b], size).tolist(), start=int(a)):
-                        found[code][run_of_words(texts, words, at, size)].add(items[first + k][0])
-            first += len(texts.bounds) - 1
-        self.items = {code: dict(runs) for code, runs in found.items()}
+            counts = np.diff(words.rows)
+            row = np.repeat(np.arange(len(counts)), counts)
+            for size in np.unique(np.minimum(counts[counts > 0], length)).tolist():
+                codes = windows(words.hashes, size)
+                at = np.arange(len(codes))
+                at = at[(np.minimum(counts, length)[row[at]] == size) & (at + size <= words.rows[1:][row[at]])]
+                found.append((codes[at], (at + n_words).astype(np.int32), np.full(len(at), size, np.int32), (row[at] + texts.first).astype(np.int32)))
+            data.append(LOWER[texts.data])
+            starts.append((words.starts + n_bytes).astype(np.int32))
+            ends.append((words.ends + n_bytes).astype(np.int32))
+            n_bytes, n_words = n_bytes + len(texts.data), n_words + len(words.starts)
+        none = np.zeros(0, np.int32)
+        codes, at, size, owner = (np.concatenate(c) for c in zip(*found)) if found else (none.astype(np.uint64), none, none, none)
+        order = np.argsort(codes, kind="stable")
+        self.codes, self.at, self.size, self.owner = codes[order], at[order], size[order], owner[order]
+        self.texts = Texts(0, np.concatenate(data or [none.astype(np.uint8)]), none)
+        self.words = Words(none, np.concatenate(starts or [none]), np.concatenate(ends or [none]), none)
+        self.lengths = np.unique(size).tolist()
         self.filter = np.zeros(1 << _FILTER_BITS, dtype=bool)
-        if found:
-            self.filter[np.fromiter(found, np.uint64, len(found)) >> np.uint64(64 - _FILTER_BITS)] = True
+        self.filter[codes >> np.uint64(64 - _FILTER_BITS)] = True
+        self.recent: dict[int, dict[bytes, set]] = {}
+
+    def items(self, low: int, high: int) -> dict[bytes, set]:
+        """Item ids by words, for the windows from ``low`` to ``high``, which share a hash."""
+        found = self.recent.get(low)
+        if found is None:
+            found = defaultdict(set)
+            for at, size, owner in zip(*(a[low:high].tolist() for a in (self.at, self.size, self.owner))):
+                found[run_of_words(self.texts, self.words, at, size)].add(self.ids[owner])
+            if len(self.recent) >= _REMEMBERED:
+                self.recent.clear()
+            self.recent[low] = found
+        return found
 
     def hits(self, texts: Texts, words: Words) -> Iterator[tuple[int, int, set]]:
         """(first word, words, item ids) of every window that occurs inside one row."""
         row_ends = np.repeat(words.rows[1:], np.diff(words.rows))
-        for size in sorted(self.lengths):
+        for size in self.lengths:
             codes = windows(words.hashes, size)
             near = np.flatnonzero(self.filter[codes >> np.uint64(64 - _FILTER_BITS)])
             near = near[near + size <= row_ends[near]]
-            for at, code in zip(near.tolist(), codes[near].tolist()):
-                runs = self.items.get(code)
-                owners = runs and runs.get(run_of_words(texts, words, at, size))
+            low, high = (np.searchsorted(self.codes, codes[near], side=side) for side in ("left", "right"))
+            for i in np.flatnonzero(high > low).tolist():
+                at = int(near[i])
+                owners = self.items(int(low[i]), int(high[i])).get(run_of_words(texts, words, at, size))
                 if owners:
                     yield at, size, owners
 
@@ -107,7 +133,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, length: int = 13) -> D
     spark = docs.sparkSession
     ship_package(spark)
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    chars = items.agg(F.sum(F.length("text") + 16)).first()[0] or 0  # an id takes room as well
     parts = int(chars // PART_CHARS) + 1
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                         F.lit(None).cast("array<array<int>>").alias("spans"), F.lit(None).cast("array<long>").alias("items"))

@@ -5,6 +5,7 @@ columns named like those that the operators make. All texts are made up for the
 from __future__ import annotations
 
 import hashlib
+import pickle
 import random
 import re
 import time
@@ -132,6 +133,13 @@ def test_contamination_equals_brute_force(spark, docs, monkeypatch):
     assert decontamination.drop_contaminated(docs, benchmark).count() == sum(not e[-1] for e in expected)
 
 
+def test_benchmark_windows_take_little_memory():
+    rng = random.Random(1)
+    items = [(i, " ".join(str(rng.randrange(10**5)) for _ in range(100))) for i in range(3000)]
+    index = decontamination.WindowIndex([*items, *items[:500]], 13)
+    assert len(pickle.dumps(index)) < 8 * sum(len(text) for _, text in items) + (1 << 22)
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 16))
