@@ -61,13 +61,14 @@ DELIVERIES_SCHEMA = T.StructType([
 # Buckets of the registry stage table; a micro-batch rewrites only the buckets of
 # the models it touched.
 STAGE_BUCKETS = 64
+STAGES_SCHEMA = "model_name string, version int, stage string, bucket int"
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType) -> DataFrame:
     """The Parquet files of ``table`` in ``folder`` (``<table>.parquet`` or a folder of
     that name) read as a stream with a declared schema."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
-            .option("recursiveFileLookup", "false").parquet(folder))
+    # A stream takes a single file only by a pattern; this one matches just the table's name.
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{table}[.]parquet")
 
 
 def run_to_end(writer: DataStreamWriter) -> None:
@@ -203,8 +204,6 @@ def maintain_stages(stream: DataFrame, log: str, stages: str, checkpoint: str) -
         events = batch.select(*EVENT_SCHEMA.names, stage_bucket(F.col("model_name")).alias("bucket"))
         touched = [r["bucket"] for r in events.select("bucket").distinct().collect()]  # at most STAGE_BUCKETS
         write_batch(events, log, batch_id, "bucket", reduce=lasting_events)
-        if not touched:
-            return
         logged = read_batches(spark, log, events.schema, batch_id + 1).where(F.col("bucket").isin(touched))
         current = version_stages(logged).withColumn("bucket", stage_bucket(F.col("model_name")))
         (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -218,7 +217,7 @@ def registry_stage_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = work_dir(spark, "registry-stages")
     maintain_stages(file_stream(spark, sf_dir, "registry_events", EVENT_SCHEMA), f"{base}/log",
                     f"{base}/stages", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/stages").select("model_name", "version", "stage")
+    return spark.read.schema(STAGES_SCHEMA).parquet(f"{base}/stages").select("model_name", "version", "stage")
 
 
 # --- webhook router -------------------------------------------------------------------------

@@ -26,6 +26,28 @@ def test_stream_result_equals_batch(spark, odd_dir, name):
     assert_same(job(spark, odd_dir).toPandas(), duck(odd_dir).execute(sql).df())
 
 
+@pytest.fixture(scope="module")
+def folders_dir(spark, few_days_dir, odd_dir):
+    """The stream tables as folders of several files."""
+    folder = work_dir(spark, "table-folders")
+    for source, table in ((few_days_dir, "churn_scores"), (few_days_dir, "webhook_deliveries"), (few_days_dir, "webhook_subscriptions"), (odd_dir, "registry_events")):
+        spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", ["registry_stage_stream"])
+def test_stream_reads_tables_stored_as_folders(spark, few_days_dir, odd_dir, folders_dir, name):
+    job, sql = CASES[name]
+    source = odd_dir if name == "registry_stage_stream" else few_days_dir
+    assert_same(job(spark, folders_dir).toPandas(), duck(source).execute(sql).df())
+
+
+def test_stages_of_an_empty_log_are_empty(spark):
+    folder = work_dir(spark, "no-events")
+    spark.createDataFrame([], J.EVENT_SCHEMA).write.parquet(f"{folder}/registry_events.parquet")
+    assert J.registry_stage_stream(spark, folder).count() == 0
+
+
 def test_ingest_restart_adds_nothing(spark, odd_dir):
     base = work_dir(spark, "ingest-restart")
     args = (f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint")
