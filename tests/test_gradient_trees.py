@@ -8,6 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from quarry.operators import gradient_trees
 from quarry.operators.gradient_trees import Settings, drawn, fit_boosted_trees, load_trees, predict_trees, route
 from quarry.plans import shell_models, shell_pipeline
 from quarry.session import work_dir
@@ -106,3 +107,14 @@ def test_quality_check_beats_the_mean_on_an_exact_holdout(spark, small_dir):
     rows = shell_pipeline.prepared_table(spark, small_dir).where(f"{shell_pipeline.LABEL} IS NOT NULL").count()
     assert (row.train_rows + row.test_rows, row.test_rows) == (rows, -(-rows * 2 // 10))
     assert row.rmse < row.baseline_rmse
+
+
+def test_a_round_adds_only_the_newest_tree(spark, rows, monkeypatch):
+    added, add = [], gradient_trees.with_trees
+    monkeypatch.setattr(gradient_trees, "with_trees", lambda table, trees, *rest: added.append(len(trees)) or add(table, trees, *rest))
+    x, y = rows
+    df = frame(spark, x, y)
+    model = fit_boosted_trees(df, df, ["a", "b", "c"], "y", "k", f"{work_dir(spark, 'trees')}/bins", Settings(depth=2, max_rounds=12, patience=12))
+    assert added == [0, *[1] * 9, 10, 1, 1]
+    errors = [np.sqrt(np.mean((model.predict(x, trees=t) - y) ** 2)) for t in range(13)]
+    assert model.train_rmse == pytest.approx(errors) and model.valid_rmse == pytest.approx(errors)
