@@ -2,8 +2,9 @@
 
 Rows are binned once and stored. Each level of a tree is one pass over them: tasks sum
 gradients by node, feature and bin, Spark adds the sums up, and the driver picks the best
-splits from that table, whose size depends on the settings only. Tasks derive predictions
-from the trees so far, so nothing is kept between passes and a lost task is just run again.
+splits from that table, whose size depends on the settings only. Each row's prediction is
+kept in a cache between the rounds and only the newest tree is added to it, so a round costs
+the same however many came before. A lost part of the cache is derived from the stored rows.
 
 Training ends as soon as the validation error has not fallen for some rounds; the error of a
 round is measured in the first pass of the next one.
@@ -17,6 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from pyspark.sql import functions as F
 PENALTY = 1.0
 NODE_COLUMNS = ("tree int, node int, feature string, threshold double, missing_left boolean, left_node int, right_node int, "
                 "rows bigint, gradient double, gain double, value double")
+# Rounds after which predictions are derived from the stored rows again, which keeps plans short.
+RENEWAL = 10
 _ERRORS = -1  # the cell with squared errors of validation rows; -2 has those of training rows
 
 
@@ -85,11 +89,11 @@ class Ensemble:
     def best_round(self) -> int:
         return stopping_point(self.valid_rmse[1:], len(self.valid_rmse))[0]
 
-    def predict(self, x: np.ndarray, trees: int | None = None, binned: bool = False) -> np.ndarray:
-        """Predictions of the first ``trees`` trees for rows of values, or of bins."""
+    def predict(self, x: np.ndarray, trees: int | None = None) -> np.ndarray:
+        """Predictions of the first ``trees`` trees for rows of values."""
         out = np.full(len(x), self.base)
         for tree in self.trees[:trees]:
-            out += np.array([n.value(self.step) for n in tree])[route(tree, x, binned)]
+            out += np.array([n.value(self.step) for n in tree])[route(tree, x)]
         return out
 
     def nodes(self, trees: int) -> list[tuple]:
@@ -102,10 +106,10 @@ class Ensemble:
         return out
 
 
-def route(tree: Sequence[Node], x: np.ndarray, binned: bool = False) -> np.ndarray:
+def route(tree: Sequence[Node], x: np.ndarray) -> np.ndarray:
     """The node in which each row ends. Smaller values go left; NaN goes its own way."""
     feature = np.array([n.feature for n in tree])
-    cut = np.array([n.bin if binned else n.threshold for n in tree], dtype=np.float64)
+    cut = np.array([n.threshold for n in tree])
     missing, left, right = (np.array([getattr(n, a) for n in tree]) for a in ("missing_left", "left", "right"))
     at, rows = np.zeros(len(x), dtype=np.int64), np.arange(len(x))
     while (inner := feature[at] >= 0).any():
@@ -114,6 +118,21 @@ def route(tree: Sequence[Node], x: np.ndarray, binned: bool = False) -> np.ndarr
     return at
 
 
+def route_bins(tree: Sequence[Node], bins: np.ndarray) -> np.ndarray:
+    """The node in which each row of bins ends; bin 255 is a missing value."""
+    feature = np.array([max(n.feature, 0) for n in tree])
+    following, depth = np.repeat(np.arange(len(tree))[:, None], 256, axis=1), [0] * len(tree)
+    for i, n in enumerate(tree):
+        if n.feature >= 0:
+            following[i, : n.bin], following[i, n.bin:] = n.left, n.right
+            following[i, 255] = n.left if n.missing_left else n.right
+            depth[n.left] = depth[n.right] = depth[i] + 1
+    at, first = np.zeros(len(bins), dtype=np.int64), np.arange(len(bins)) * bins.shape[1]
+    for _ in range(max(depth)):
+        at = following.ravel()[at * 256 + bins.ravel()[first + feature[at]]]
+    return at
+
+
 def drawn(keys: np.ndarray, tree: int, settings: Settings) -> np.ndarray:
     """The rows that a tree is fitted to, by a hash of their keys."""
     h = (keys.astype(np.uint64) + np.uint64(settings.seed * 1_000_003 + tree)) * np.uint64(0x9E3779B97F4A7C15)
@@ -146,10 +165,33 @@ def store_bins(parts: dict[int, DataFrame], inputs: Sequence[str], label: str, k
     return rows.sparkSession.read.parquet(path)
 
 
-def gradient_sums(table: DataFrame, model: Ensemble, tree: list[Node], open_nodes: list[int], settings: Settings) -> dict[int, tuple[float, int]]:
-    """(sum, rows) by cell: gradients of drawn training rows by open node, feature and bin,
-    and at a tree's root also the squared errors so far."""
-    features, width = len(model.inputs), 256
+def batch_bins(batch: pa.RecordBatch, features: int) -> np.ndarray:
+    """The stored bins of a batch, one row for each of its rows."""
+    column = batch.column("bins")
+    _, offsets, data = column.buffers()
+    start = np.frombuffer(offsets, np.int32)[column.offset]
+    return np.frombuffer(data, np.uint8)[start: start + len(column) * features].reshape(-1, features)
+
+
+def with_trees(table: DataFrame, trees: list[list[Node]], features: int, step: float) -> DataFrame:
+    """``table`` with the values of ``trees`` added to each row's ``prediction``."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = [np.array([n.value(step) for n in tree]) for tree in trees]
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            bins, total = batch_bins(batch, features), batch.column("prediction").to_numpy().copy()
+            for tree, value in zip(trees, values):
+                total += value[route_bins(tree, bins)]
+            yield batch.set_column(batch.schema.get_field_index("prediction"), "prediction", pa.array(total))
+
+    return table.mapInArrow(add, "k long, y double, part int, bins binary, prediction double")
+
+
+def gradient_sums(table: DataFrame, features: int, number: int, tree: list[Node], open_nodes: list[int], settings: Settings) -> dict[int, tuple[float, int]]:
+    """(sum, rows) by cell: gradients of the training rows drawn for tree ``number`` by open
+    node, feature and bin, and at a tree's root also the squared errors so far."""
+    width = 256
     slot = np.full(len(tree), -1)
     slot[open_nodes] = np.arange(len(open_nodes))
 
@@ -159,16 +201,15 @@ def gradient_sums(table: DataFrame, model: Ensemble, tree: list[Node], open_node
         for batch in batches:
             if not batch.num_rows:
                 continue
-            b = np.frombuffer(b"".join(batch.column("bins").to_pylist()), np.uint8).reshape(-1, features)
-            x = np.where(b == 255, np.nan, b.astype(np.float32))
-            g = model.predict(x, binned=True) - batch.column("y").to_numpy()
+            b = batch_bins(batch, features)
+            g = batch.column("prediction").to_numpy() - batch.column("y").to_numpy()
             training = batch.column("part").to_numpy() == 0
             if len(tree) == 1:
                 for cell, own in ((_ERRORS, ~training), (_ERRORS - 1, training)):
                     s, n = errors.get(cell, (0.0, 0))
                     errors[cell] = (s + float((g[own] ** 2).sum()), n + int(own.sum()))
-            use = training & drawn(batch.column("k").to_numpy(), len(model.trees) + 1, settings)
-            at = slot[route(tree, x, binned=True)]
+            use = training & drawn(batch.column("k").to_numpy(), number, settings)
+            at = slot[route_bins(tree, b)]
             use &= at >= 0
             cells = ((at[use, None] * features + np.arange(features)) * width + b[use]).ravel()
             total += np.bincount(cells, np.repeat(g[use], features), size)
@@ -212,18 +253,24 @@ def fit_boosted_trees(train: DataFrame, valid: DataFrame, inputs: Sequence[str],
     inputs = list(inputs)
     base = train.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.0
     edges = thresholds(train.select(*[F.col(c).cast("double").alias(c) for c in inputs]), inputs, settings.bins)
-    table = store_bins({0: train, 1: valid}, inputs, label, key, edges, path)
+    start = store_bins({0: train, 1: valid}, inputs, label, key, edges, path).withColumn("prediction", F.lit(float(base)))
     model = Ensemble(inputs, base, settings.step)
+    table = before = None
     while True:
+        done = len(model.trees)
+        before, table = table, with_trees(*((table, model.trees[-1:]) if done % RENEWAL else (start, model.trees[:])), len(inputs), settings.step)
+        table.persist(StorageLevel.MEMORY_AND_DISK)
         tree, open_nodes = [Node(0, 0.0)], [0]
         for level in range(settings.depth):
-            sums = gradient_sums(table, model, tree, open_nodes, settings)
+            sums = gradient_sums(table, len(inputs), done + 1, tree, open_nodes, settings)
             if level == 0:
+                if before is not None:
+                    before.unpersist()
                 for errors, cell in ((model.valid_rmse, _ERRORS), (model.train_rmse, _ERRORS - 1)):
                     total, rows = sums.pop(cell, (0.0, 0))
                     errors.append(math.sqrt(total / rows) if rows else 0.0)
-                done = len(model.trees)
                 if done and (done == settings.max_rounds or done - model.best_round >= settings.patience):
+                    table.unpersist()
                     return model
             g, n = np.zeros((len(open_nodes), len(inputs), 256)), np.zeros((len(open_nodes), len(inputs), 256), np.int64)
             for cell, (total, rows) in sums.items():
