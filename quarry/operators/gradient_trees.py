@@ -1,8 +1,9 @@
 """Boosted regression trees with a least split gain and a least child size.
 
-Rows are binned once and stored. Each level of a tree is one pass over them: tasks sum
-gradients by node, feature and bin, Spark adds the sums up, and the driver picks the best
-splits from that table, whose size depends on the settings only. Each row's prediction is
+Rows are binned once, dealt evenly to the tasks and stored in blocks of some thousand rows.
+Each level of a tree is one pass over them: tasks sum gradients by node, feature and bin,
+Spark adds the sums up, and the driver picks the best splits from that table, whose size
+depends on the settings only. Each row's prediction is
 kept in a cache between the rounds and only the newest tree is added to it, so a round costs
 the same however many came before. A lost part of the cache is derived from the stored rows.
 
@@ -28,6 +29,11 @@ NODE_COLUMNS = ("tree int, node int, feature string, threshold double, missing_l
                 "rows bigint, gradient double, gain double, value double")
 # Rounds after which predictions are derived from the stored rows again, which keeps plans short.
 RENEWAL = 10
+# Binned rows that one task holds, at most; about 30 bytes each.
+TASK_ROWS = 1_000_000
+# A stored row is a block: the values of its rows as packed arrays, bins feature by feature.
+BLOCK = {"k": np.int64, "y": np.float64, "part": np.uint8, "bins": np.uint8, "prediction": np.float64}
+BLOCK_COLUMNS = ", ".join(f"{name} binary" for name in BLOCK)
 _ERRORS = -1  # the cell with squared errors of validation rows; -2 has those of training rows
 
 
@@ -127,9 +133,9 @@ def route_bins(tree: Sequence[Node], bins: np.ndarray) -> np.ndarray:
             following[i, : n.bin], following[i, n.bin:] = n.left, n.right
             following[i, 255] = n.left if n.missing_left else n.right
             depth[n.left] = depth[n.right] = depth[i] + 1
-    at, first = np.zeros(len(bins), dtype=np.int64), np.arange(len(bins)) * bins.shape[1]
+    at, rows = np.zeros(len(bins), dtype=np.int64), np.arange(len(bins))
     for _ in range(max(depth)):
-        at = following.ravel()[at * 256 + bins.ravel()[first + feature[at]]]
+        at = following.ravel()[at * 256 + bins[rows, feature[at]]]
     return at
 
 
@@ -146,74 +152,77 @@ def thresholds(train: DataFrame, inputs: Sequence[str], bins: int) -> list[np.nd
     return [np.unique(q) for q in train.approxQuantile(list(inputs), shares, 0.1 / bins)]
 
 
-def store_bins(parts: dict[int, DataFrame], inputs: Sequence[str], label: str, key: str, edges: list[np.ndarray], path: str) -> DataFrame:
-    """Write key, label, part (0: train, 1: valid) and the bins of all rows as one table."""
-    def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def store_blocks(parts: dict[int, DataFrame], inputs: Sequence[str], label: str, key: str, edges: list[np.ndarray], base: float,
+                 path: str) -> DataFrame:
+    """Write key, label, part (0: train, 1: valid), bins and the first prediction ``base`` of
+    all rows as one table of blocks, spread evenly over the tasks that will read it."""
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64) for c in inputs], axis=1)
-            b = np.stack([np.searchsorted(e, x[:, j], side="right") for j, e in enumerate(edges)], axis=1).astype(np.uint8)
-            b[np.isnan(x)] = 255
-            yield pa.RecordBatch.from_arrays([batch.column("k"), batch.column("y"), batch.column("part"), pa.array([r.tobytes() for r in b], pa.binary())],
-                                             names=["k", "y", "part", "bins"])
+            if not batch.num_rows:
+                continue
+            x = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64) for c in inputs])
+            bins = np.stack([np.searchsorted(e, own, side="right") for e, own in zip(edges, x)])
+            bins[np.isnan(x)] = 255
+            values = [*(batch.column(c).to_numpy(zero_copy_only=False) for c in ("k", "y", "part")), bins, np.full(batch.num_rows, base)]
+            yield pa.RecordBatch.from_arrays([pa.array([v.astype(kind).tobytes()], pa.binary()) for v, kind in zip(values, BLOCK.values())], names=list(BLOCK))
 
     rows = None
     for part, df in parts.items():
         own = df.select(F.col(key).cast("long").alias("k"), F.col(label).cast("double").alias("y"), F.lit(part).alias("part"),
                         *[F.col(c).cast("double").alias(c) for c in inputs])
         rows = own if rows is None else rows.unionByName(own)
-    rows.mapInArrow(to_bins, "k long, y double, part int, bins binary").write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, -(-sum(df.count() for df in parts.values()) // TASK_ROWS))
+    rows.repartition(tasks, "k").mapInArrow(to_blocks, BLOCK_COLUMNS).write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def batch_bins(batch: pa.RecordBatch, features: int) -> np.ndarray:
-    """The stored bins of a batch, one row for each of its rows."""
-    column = batch.column("bins")
-    _, offsets, data = column.buffers()
-    start = np.frombuffer(offsets, np.int32)[column.offset]
-    return np.frombuffer(data, np.uint8)[start: start + len(column) * features].reshape(-1, features)
+def blocks_of(batches: Iterator[pa.RecordBatch], features: int) -> Iterator[tuple[pa.RecordBatch, dict[str, np.ndarray]]]:
+    """Each block as a batch of one row and as arrays; its bins have a row for each of its rows."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            block = batch.slice(i, 1)
+            values = {name: np.frombuffer(block.column(name)[0].as_buffer(), kind) for name, kind in BLOCK.items()}
+            values["bins"] = values["bins"].reshape(features, -1).T
+            yield block, values
 
 
 def with_trees(table: DataFrame, trees: list[list[Node]], features: int, step: float) -> DataFrame:
     """``table`` with the values of ``trees`` added to each row's ``prediction``."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = [np.array([n.value(step) for n in tree]) for tree in trees]
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            bins, total = batch_bins(batch, features), batch.column("prediction").to_numpy().copy()
+        for block, rows in blocks_of(batches, features):
+            total = rows["prediction"].copy()
             for tree, value in zip(trees, values):
-                total += value[route_bins(tree, bins)]
-            yield batch.set_column(batch.schema.get_field_index("prediction"), "prediction", pa.array(total))
+                total += value[route_bins(tree, rows["bins"])]
+            yield block.set_column(block.schema.get_field_index("prediction"), "prediction", pa.array([total.tobytes()], pa.binary()))
 
-    return table.mapInArrow(add, "k long, y double, part int, bins binary, prediction double")
+    return table.mapInArrow(add, BLOCK_COLUMNS)
 
 
 def gradient_sums(table: DataFrame, features: int, number: int, tree: list[Node], open_nodes: list[int], settings: Settings) -> dict[int, tuple[float, int]]:
     """(sum, rows) by cell: gradients of the training rows drawn for tree ``number`` by open
     node, feature and bin, and at a tree's root also the squared errors so far."""
-    width = 256
     slot = np.full(len(tree), -1)
     slot[open_nodes] = np.arange(len(open_nodes))
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(open_nodes) * features * width
-        total, count, errors = np.zeros(size), np.zeros(size, np.int64), {}
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            b = batch_bins(batch, features)
-            g = batch.column("prediction").to_numpy() - batch.column("y").to_numpy()
-            training = batch.column("part").to_numpy() == 0
+        shape = (len(open_nodes), features, 256)
+        total, count, errors = np.zeros(shape), np.zeros(shape, np.int64), {}
+        for _, rows in blocks_of(batches, features):
+            g, training = rows["prediction"] - rows["y"], rows["part"] == 0
             if len(tree) == 1:
                 for cell, own in ((_ERRORS, ~training), (_ERRORS - 1, training)):
                     s, n = errors.get(cell, (0.0, 0))
                     errors[cell] = (s + float((g[own] ** 2).sum()), n + int(own.sum()))
-            use = training & drawn(batch.column("k").to_numpy(), number, settings)
-            at = slot[route_bins(tree, b)]
-            use &= at >= 0
-            cells = ((at[use, None] * features + np.arange(features)) * width + b[use]).ravel()
-            total += np.bincount(cells, np.repeat(g[use], features), size)
-            count += np.bincount(cells, minlength=size)
+            at = slot[route_bins(tree, rows["bins"])]
+            use = np.flatnonzero(training & drawn(rows["k"], number, settings) & (at >= 0))
+            first, g = at[use] * 256, g[use]
+            for j in range(features):
+                cells = first + rows["bins"][:, j][use]
+                total[:, j] += np.bincount(cells, g, len(open_nodes) * 256).reshape(-1, 256)
+                count[:, j] += np.bincount(cells, minlength=len(open_nodes) * 256).reshape(-1, 256)
+        total, count = total.ravel(), count.ravel()
         some = np.flatnonzero(count)
         yield pa.RecordBatch.from_arrays([pa.array([*some.tolist(), *errors], pa.int64()), pa.array([*total[some], *(e[0] for e in errors.values())], pa.float64()),
                                           pa.array([*count[some].tolist(), *(e[1] for e in errors.values())], pa.int64())], names=["cell", "s", "n"])
@@ -253,7 +262,7 @@ def fit_boosted_trees(train: DataFrame, valid: DataFrame, inputs: Sequence[str],
     inputs = list(inputs)
     base = train.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.0
     edges = thresholds(train.select(*[F.col(c).cast("double").alias(c) for c in inputs]), inputs, settings.bins)
-    start = store_bins({0: train, 1: valid}, inputs, label, key, edges, path).withColumn("prediction", F.lit(float(base)))
+    start = store_blocks({0: train, 1: valid}, inputs, label, key, edges, float(base), path)
     model = Ensemble(inputs, base, settings.step)
     table = before = None
     while True:

@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import gradient_trees
 from quarry.operators.gradient_trees import Settings, drawn, fit_boosted_trees, load_trees, predict_trees, route
@@ -118,3 +119,11 @@ def test_a_round_adds_only_the_newest_tree(spark, rows, monkeypatch):
     assert added == [0, *[1] * 9, 10, 1, 1]
     errors = [np.sqrt(np.mean((model.predict(x, trees=t) - y) ** 2)) for t in range(13)]
     assert model.train_rmse == pytest.approx(errors) and model.valid_rmse == pytest.approx(errors)
+
+
+def test_binned_rows_are_dealt_evenly(spark, rows):
+    df, path = frame(spark, *rows).coalesce(1), f"{work_dir(spark, 'trees')}/bins"
+    fit_boosted_trees(df, df, ["a", "b", "c"], "y", "k", path, Settings(depth=1, max_rounds=1))
+    sizes = [r[0] for r in spark.read.parquet(path).groupBy(F.spark_partition_id()).agg(F.sum(F.length("y") / 8)).select("sum((length(y) / 8))").collect()]
+    assert sum(sizes) == 1200 and len(sizes) == spark.sparkContext.defaultParallelism
+    assert max(sizes) < 1.3 * sum(sizes) / len(sizes)
