@@ -232,19 +232,23 @@ def gradient_sums(table: DataFrame, features: int, number: int, tree: list[Node]
 
 
 def best_split(node: Node, g: np.ndarray, n: np.ndarray, edges: list[np.ndarray], settings: Settings) -> tuple[Node, Node, Node] | None:
-    """The node with the split of the largest gain that both limits allow, and its children."""
+    """The node with the split of the largest gain that both limits allow, and its children.
+    The first of equal splits counts; their gains differ by rounding, which depends on how
+    rows are dealt to tasks."""
     def score(g: np.ndarray, n: np.ndarray) -> np.ndarray:
         return g**2 / (n + PENALTY)
 
-    best = None
+    best, whole = None, score(node.gradient, node.rows)
     for j, cuts in enumerate(edges):
         below, rows = np.cumsum(g[j, : len(cuts)]), np.cumsum(n[j, : len(cuts)])
         for missing_left in (False, True) if n[j, 255] else (False,):
             gl, nl = below + missing_left * g[j, 255], rows + missing_left * n[j, 255]
-            gain = score(gl, nl) + score(node.gradient - gl, node.rows - nl) - score(node.gradient, node.rows)
+            gain = score(gl, nl) + score(node.gradient - gl, node.rows - nl) - whole
             gain[np.minimum(nl, node.rows - nl) < max(1, settings.min_child_rows)] = -math.inf
-            k = int(np.argmax(gain)) if len(gain) else 0
-            if len(gain) and gain[k] >= max(settings.min_gain, 1e-9) and (best is None or gain[k] > best[0].gain):
+            top = gain.max(initial=-math.inf)
+            rounding = 1e-9 * (whole + abs(top))
+            if top >= max(settings.min_gain, 1e-9) and (best is None or top > best[0].gain + rounding):
+                k = int(np.argmax(gain >= top - rounding))
                 best = (Node(node.rows, node.gradient, j, k + 1, float(cuts[k]), missing_left, gain=float(gain[k])),
                         Node(int(nl[k]), float(gl[k])), Node(int(node.rows - nl[k]), float(node.gradient - gl[k])))
     return best

@@ -127,3 +127,15 @@ def test_binned_rows_are_dealt_evenly(spark, rows):
     sizes = [r[0] for r in spark.read.parquet(path).groupBy(F.spark_partition_id()).agg(F.sum(F.length("y") / 8)).select("sum((length(y) / 8))").collect()]
     assert sum(sizes) == 1200 and len(sizes) == spark.sparkContext.defaultParallelism
     assert max(sizes) < 1.3 * sum(sizes) / len(sizes)
+
+
+def test_equal_splits_do_not_depend_on_how_rows_are_dealt(spark, rows, monkeypatch):
+    x, y = rows
+    df = frame(spark, np.column_stack([x[:, 0], -x[:, 0], x[:, 0]]), y)  # each split of one input has its like in the others
+    found = []
+    for size in (1_000_000, 100):
+        monkeypatch.setattr(gradient_trees, "TASK_ROWS", size)
+        model = fit_boosted_trees(df, df, ["a", "b", "c"], "y", "k", f"{work_dir(spark, 'trees')}/bins", Settings(depth=3, max_rounds=3))
+        found.append([[(n.feature, n.bin, n.missing_left, n.rows) for n in tree] for tree in model.trees])
+    assert found[0] == found[1]
+    assert {n[0] for tree in found[0] for n in tree} == {-1, 0}
