@@ -3,7 +3,9 @@ that each separate two languages of that family.
 
 Texts are counts of hashed byte trigrams, with everything but letters read as a space.
 Far languages are easy to tell apart by one model for all; close ones get models that
-learn only what separates the two.
+learn only what separates the two. Tasks train machines on each block of their documents,
+and the model is the mean of them. Some documents of each language are in every block, so
+that a table sorted by language also has something to separate.
 """
 
 from __future__ import annotations
@@ -18,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.shipping import ship_package
-from quarry.llm.training_rows import bounded_sample, held_out
+from quarry.llm.training_rows import bounded_sample, held_out, summed
 from quarry.llm.words import LOWER, Texts, text_slices
 from quarry.sources.tables import read_table
 
-#: Documents learned from, at most, shared evenly among the languages.
-TRAINING_ROWS = 3_000
+#: A task's own documents in a block, and those that are in every block, about.
+BLOCK_ROWS, COMMON_ROWS = 1_000, 200
 BUCKETS = 4096
 STEPS, PENALTY = 300, 1e-4
 UNKNOWN = "und"
@@ -92,63 +94,83 @@ class LanguageModel:
         return langs, scores
 
 
-def _machine(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
-    """A linear support vector machine (squared hinge loss) by accelerated descent."""
-    share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())).astype(np.float32)
-    y = y.astype(np.float32)
-    w, v, bias, drift = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32), np.float32(0), np.float32(0)
-    rate = np.float32(0.5) / (1 + (share * np.einsum("ij,ij->i", x, x)).sum())
+def _machines(x: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Linear support vector machines (squared hinge loss) by accelerated descent. Each column
+    of ``side`` is a machine: 1 and -1 for the rows to separate, 0 for others. Weights are
+    sums of rows, so descent needs only the products of rows."""
+    share = sum((side == s) * np.float32(0.5) / np.maximum(1, (side == s).sum(axis=0)).astype(np.float32) for s in (1, -1))
+    products = x @ x.T
+    rate = 1 / (1 + share.T @ np.diag(products))
+    w, v = np.zeros(side.shape, np.float32), np.zeros(side.shape, np.float32)
+    bias = drift = np.zeros(side.shape[1], np.float32)
     for step in range(STEPS):
-        slack = np.maximum(0, 1 - y * (x @ v + drift)) * y * share
-        new_w, new_bias = v + rate * 2 * (slack @ x - np.float32(PENALTY) * v), drift + rate * 2 * slack.sum()
+        slack = np.maximum(0, 1 - side * (products @ v + drift)) * side * share
+        new_w, new_bias = v + rate * (slack - np.float32(PENALTY) * v), drift + rate * slack.sum(axis=0)
         pace = np.float32(step / (step + 3))
         v, drift = new_w + pace * (new_w - w), new_bias + pace * (new_bias - bias)
         w, bias = new_w, new_bias
-    return w, bias
+    return x.T @ w, bias
 
 
-def fit(counts: np.ndarray, langs: np.ndarray) -> LanguageModel:
-    """Learn from one row of trigram shares for each text."""
-    known = sorted(set(langs))
-    if not known:
-        return LanguageModel()
-    members: dict[str, list[str]] = {}
-    for lang in known:
-        members.setdefault(FAMILY_OF.get(lang, lang), []).append(lang)
-    families = sorted(members)
-    pairs = [p for f in families for p in combinations(members[f], 2)]
+def fit_block(counts: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and biases of all machines from one row of trigram shares for each text."""
     scale = (1 / np.sqrt(np.einsum("ij,ij->j", counts, counts) / len(counts) + 1e-7) / np.sqrt(counts.shape[1])).astype(np.float32)
-    x = counts * scale
-    of = np.array([FAMILY_OF.get(lang, lang) for lang in langs])
-    fitted = [_machine(x, np.where(of == f, 1.0, -1.0)) for f in families]
-    for a, b in pairs:
-        rows = (langs == a) | (langs == b)
-        fitted.append(_machine(x[rows], np.where(langs[rows] == a, 1.0, -1.0)))
-    weights = np.column_stack([w * scale for w, _ in fitted]).astype(np.float32)
-    return LanguageModel(families, members, pairs, weights, np.array([b for _, b in fitted]))
+    weights, biases = _machines(counts * scale, side)
+    return weights * scale[:, None], biases
+
+
+def _shares(column: pa.Array) -> np.ndarray:
+    rows = np.zeros((len(column), BUCKETS), np.float32)
+    for texts in text_slices(column):
+        buckets = trigram_buckets(texts)
+        for i, (a, b) in enumerate(zip(texts.bounds[:-1], texts.bounds[1:]), start=texts.first):
+            rows[i] = np.bincount(buckets[a:b], minlength=BUCKETS) / max(1, b - a)
+    return rows
 
 
-def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for texts in text_slices(batch.column("text")):
-            buckets = trigram_buckets(texts)
-            for a, b in zip(texts.bounds[:-1], texts.bounds[1:]):
-                rows.append((np.bincount(buckets[a:b], minlength=BUCKETS) / max(1, b - a)).astype(np.float16).tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], names=["lang", "x"])
+        x = [row.astype(np.float16).tobytes() for row in _shares(batch.column("text"))]
+        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(x, pa.binary())], names=["lang", "x"])
 
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
-    """Fit the model on a sample of the documents that have a language and are not held out. A table without
+    """Fit the model on all documents that have a language and are not held out. A table without
     a lang column has nothing to learn from."""
     if "lang" not in docs.columns:
         return LanguageModel()
     ship_package(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
-    rows = bounded_sample(rows.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL").where(~held_out()), "lang", TRAINING_ROWS)
-    found = rows.select("lang", "text").mapInArrow(_shares, "lang string, x binary").toArrow().to_pandas().sort_values(["lang", "x"])
-    x = np.frombuffer(b"".join(found["x"]), dtype=np.float16).reshape(-1, BUCKETS).astype(np.float32)
-    return fit(x, found["lang"].to_numpy(dtype=object))
+    rows = rows.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL").where(~held_out())
+    known = sorted(r[0] for r in rows.select("lang").distinct().collect())
+    if not known:
+        return LanguageModel()
+    members: dict[str, list[str]] = {}
+    for lang in known:
+        members.setdefault(FAMILY_OF.get(lang, lang), []).append(lang)
+    families = sorted(members)
+    pairs = [p for f in families for p in combinations(members[f], 2)]
+    sides = {lang: [1 if lang in members[f] else -1 for f in families] + [(lang == a) - (lang == b) for a, b in pairs] for lang in known}
+    common = bounded_sample(rows, "lang", COMMON_ROWS).select("lang", "text").mapInArrow(_packed_shares, "lang string, x binary").toArrow().to_pandas().sort_values(["lang", "x"])
+    common_x = np.frombuffer(b"".join(common["x"]), dtype=np.float16).reshape(-1, BUCKETS)
+    common_langs = common["lang"].tolist()
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(families) + len(pairs), BUCKETS + 2))
+        for batch in batches:
+            for low in range(0, batch.num_rows, BLOCK_ROWS):
+                own = batch.slice(low, BLOCK_ROWS)
+                side = np.array([sides[lang] for lang in common_langs + own.column("lang").to_pylist()], np.float32)
+                weights, biases = fit_block(np.concatenate((common_x, _shares(own.column("text"))), dtype=np.float32), side)
+                # A block without one of the two sides says nothing about what separates them.
+                use = (side > 0).any(axis=0) & (side < 0).any(axis=0)
+                total += own.num_rows * use[:, None] * np.column_stack((weights.T, biases, np.ones(len(use))))
+        some = np.flatnonzero(total[:, -1])
+        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array([total[k].tobytes() for k in some], pa.binary())], names=["part", "x"])
+
+    sums = summed(rows.select("lang", "text").mapInArrow(fit, "part int, x binary"))
+    fitted = np.array([sums[k][:-1] / sums[k][-1] if k in sums else np.zeros(BUCKETS + 1) for k in range(len(families) + len(pairs))])
+    return LanguageModel(families, members, pairs, fitted[:, :-1].T.astype(np.float32), fitted[:, -1])
 
 
 def identify_languages(docs: DataFrame) -> DataFrame:

@@ -12,11 +12,13 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from quarry.llm import decontamination, embedding_duplicates, language_id, licenses, near_duplicates, packing, pages, quality, token_files, toxicity
 from quarry.llm.tokens import TextEncoder, tokenizer_file
+from quarry.llm.words import text_slices
 from quarry.session import work_dir
 
 SCHEMA = "doc_id long, text string, lang string, keys string, component_id int, score string"
@@ -323,6 +325,15 @@ def test_classifiers_on_held_out_documents(spark, small_dir):
     assert {r.doc_id for r in found.where("lang_pred = 'und'").collect()} >= {-1, -2, -3}
 
 
+def test_a_word_of_few_toxic_texts_is_learned_from_a_large_table(spark):
+    # The texts are made up: every second one is toxic, and 16 of those have a word of their own.
+    word = "CASE WHEN id % 2600 = 1 THEN 'grim' WHEN id % 2 = 1 THEN 'vile' ELSE 'kind' END"
+    docs = spark.range(40_000).selectExpr("id AS doc_id", f"concat('word', id % 50, ' ', {word}) AS text")
+    model = toxicity.train_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic"))
+    buckets, _ = toxicity.word_buckets(next(text_slices(pa.array(["grim vile kind"]))))
+    assert (model.row_of[buckets[:, 0]] > 0).all()
+
+
 def test_checksums_are_those_of_the_ids(spark):
     rows = spark.createDataFrame([(1, 0, 2, [5, 70000]), (2, 2, 1, [2])], "doc_id long, start long, n_tokens long, ids array<int>")
     found = rows.mapInArrow(token_files.id_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long").collect()
