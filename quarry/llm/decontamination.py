@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.filters import drop_documents, text_key
+from quarry.llm.filters import drop_documents, keep_where, text_key
 from quarry.llm.shipping import ship_package
 from quarry.llm.words import LETTER_OR_DIGIT, LOWER, Texts, Words, split_words, text_slices, windows
 from quarry.session import checkpoint_root
@@ -94,32 +94,45 @@ def run_of_words(texts: Texts, words: Words, at: int, size: int) -> bytes:
     return b" ".join([LOWER[texts.data[words.starts[i]: words.ends[i]]].tobytes() for i in range(at, at + size)])
 
 
+def find_windows(texts: Texts, index: WindowIndex) -> tuple[np.ndarray, dict[int, list[list[int]]], dict[int, set]]:
+    """The number of words of each row, and by row the spans and item ids found in it."""
+    words = split_words(texts, LETTER_OR_DIGIT)
+    spans, items = defaultdict(list), defaultdict(set)
+    for at, size, owners in index.hits(texts, words):
+        row = int(np.searchsorted(words.rows, at, side="right")) - 1
+        start = at - int(words.rows[row])
+        if spans[row] and spans[row][-1][1] >= start >= spans[row][-1][0]:
+            spans[row][-1][1] = max(spans[row][-1][1], start + size)
+        else:
+            spans[row].append([start, start + size])
+        items[row] |= owners
+    return np.diff(words.rows), spans, items
+
+
 def _scan(docs: DataFrame, index: WindowIndex) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column("text")):
-                words = split_words(texts, LETTER_OR_DIGIT)
-                spans, items = defaultdict(list), defaultdict(set)
-                for at, size, owners in index.hits(texts, words):
-                    row = int(np.searchsorted(words.rows, at, side="right")) - 1
-                    start = at - int(words.rows[row])
-                    if spans[row] and spans[row][-1][1] >= start >= spans[row][-1][0]:
-                        spans[row][-1][1] = max(spans[row][-1][1], start + size)
-                    else:
-                        spans[row].append([start, start + size])
-                    items[row] |= owners
+                n_words, spans, items = find_windows(texts, index)
                 n = len(texts.bounds) - 1
                 old = batch.slice(texts.first, n)
                 new_spans = [(s or []) + spans.get(i, []) for i, s in enumerate(old.column("spans").to_pylist())]
                 new_items = [sorted({*(s or []), *(x for x in items.get(i, ()) if x is not None)}) for i, s in enumerate(old.column("items").to_pylist())]
                 yield pa.RecordBatch.from_arrays(
-                    [old.column("doc_id"), old.column("text"), pa.array(np.diff(words.rows)),
+                    [old.column("doc_id"), old.column("text"), pa.array(n_words),
                      pa.array(new_spans, pa.list_(pa.list_(pa.int32()))), pa.array(new_items, pa.list_(pa.int64()))],
                     names=["doc_id", "text", "n_words", "spans", "items"])
 
     return docs.mapInArrow(scan, "doc_id long, text string, n_words long, spans array<array<int>>, items array<long>")
 
 
+def _items_and_parts(benchmark: DataFrame) -> tuple[DataFrame, int]:
+    """The item_id and text of items with text, and the number of parts to look for them in."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
+    chars = items.agg(F.sum(F.length("text") + 16)).first()[0] or 0  # an id takes room as well
+    return items, int(chars // PART_CHARS) + 1
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, length: int = 13) -> DataFrame:
     """Find where benchmark windows of ``length`` words occur in documents.
 
@@ -132,9 +145,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, length: int = 13) -> D
     """
     spark = docs.sparkSession
     ship_package(spark)
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
-    chars = items.agg(F.sum(F.length("text") + 16)).first()[0] or 0  # an id takes room as well
-    parts = int(chars // PART_CHARS) + 1
+    items, parts = _items_and_parts(benchmark)
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                         F.lit(None).cast("array<array<int>>").alias("spans"), F.lit(None).cast("array<long>").alias("items"))
     for part in range(parts):
@@ -176,10 +187,25 @@ def contamination(hits: DataFrame, share: int = 20) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 13, share: int = 20) -> DataFrame:
-    """Keep the documents that are not contaminated, with all columns."""
-    hits = benchmark_hits(docs, benchmark, length).where(F.size("spans") > 0)
-    covered = F.size(F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s[0], s[1] - 1)))))
-    return drop_documents(docs, text_key(hits.where(share * covered >= F.col("n_words"))))
+    """Keep the documents that are not contaminated, with all columns. If the benchmark fits in
+    one part, each text is judged where it is read, without a shuffle of the documents."""
+    items, parts = _items_and_parts(benchmark)
+    if parts > 1:
+        hits = benchmark_hits(docs, benchmark, length).where(F.size("spans") > 0)
+        covered = F.size(F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s[0], s[1] - 1)))))
+        return drop_documents(docs, text_key(hits.where(share * covered >= F.col("n_words"))))
+    ship_package(docs.sparkSession)
+    index = WindowIndex([(r[0], r[1]) for r in items.collect()], length)
+
+    def clean(column: pa.Array) -> np.ndarray:
+        kept = np.ones(len(column), dtype=bool)
+        for texts in text_slices(column):
+            n_words, spans, _ = find_windows(texts, index)
+            for row, found in spans.items():
+                kept[texts.first + row] = share * covered_words(found) < n_words[row]
+        return kept
+
+    return keep_where(docs, clean)
 
 
 def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

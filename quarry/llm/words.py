@@ -15,8 +15,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text handled at a time; it bounds the memory of the temporary arrays.
-SLICE_BYTES = 1 << 21
+#: Bytes of text handled at a time; it bounds the memory of the temporary arrays, which take
+#: up to a hundred bytes for each byte of text.
+SLICE_BYTES = 1 << 19
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32

@@ -9,6 +9,7 @@ import pickle
 import random
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 
 from quarry.llm import decontamination, embedding_duplicates, language_id, licenses, near_duplicates, packing, pages, quality, token_files, toxicity
 from quarry.llm.tokens import TextEncoder, tokenizer_file
-from quarry.llm.words import text_slices
+from quarry.llm.words import LETTER_OR_DIGIT, split_words, text_slices
 from quarry.session import work_dir
 
 SCHEMA = "doc_id long, text string, lang string, keys string, component_id int, score string"
@@ -132,7 +133,25 @@ def test_contamination_equals_brute_force(spark, docs, monkeypatch):
         monkeypatch.setattr(decontamination, "PART_CHARS", size)
         got = decontamination.contamination(decontamination.benchmark_hits(docs, benchmark)).collect()
         assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
-    assert decontamination.drop_contaminated(docs, benchmark).count() == sum(not e[-1] for e in expected)
+        assert decontamination.drop_contaminated(docs, benchmark).count() == sum(not e[-1] for e in expected)
+
+
+def test_clean_documents_are_kept_without_a_shuffle(spark):
+    passage = " ".join(f"w{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, f"before {passage} after"), (2, "nothing of it"), (3, None), (None, passage)], "doc_id long, text string")
+    kept = decontamination.drop_contaminated(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    assert {r.doc_id for r in kept.collect()} == {2, 3}
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_splitting_words_takes_little_memory():
+    column = pa.array(["some words of a long text " * 80] * 4000)  # 8 MB
+    tracemalloc.start()
+    for part in text_slices(column):
+        split_words(part, LETTER_OR_DIGIT)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32 << 20
 
 
 def test_benchmark_windows_take_little_memory():
