@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import learning as ml
 from quarry.plans.churn_models import codes_uri, labeled_silver, train_classifier
-from quarry.plans.feature_store import ATTRIBUTES, KEY, latest_values, reject_null_keys, split_by_key
+from quarry.plans.feature_store import ATTRIBUTES, KEY, latest_values, reject_null_keys
 from quarry.plans.features import subscribers
 from quarry.session import work_dir
 from quarry.sources.tables import read_table
@@ -21,10 +21,14 @@ def changed_customers(bronze: DataFrame, changes: DataFrame) -> DataFrame:
     they are now. A customer that the export lacks, or has with conflicting rows, has only
     the second row, with nothing but the attributes that changes carried."""
     latest = latest_values(changes, KEY, ATTRIBUTES)
-    before, _ = split_by_key(bronze.join(latest.select(KEY), KEY, "left_semi"), KEY)
-    now = before.join(latest.select(KEY, *[F.col(a).alias(f"new_{a}") for a in ATTRIBUTES]), KEY, "right")
-    after = now.select(*[F.coalesce(f"new_{c}", c).cast(bronze.schema[c].dataType).alias(c) if c in ATTRIBUTES else F.col(c) for c in bronze.columns])
-    return before.withColumn(AFTER, F.lit(0)).unionByName(after.withColumn(AFTER, F.lit(1)))
+    export = bronze.join(latest.select(KEY), KEY, "left_semi").distinct()
+    # Both rows come from one join, as each further join of a task takes memory of its own.
+    held = export.groupBy(KEY).agg(F.count("*").alias("rows"), F.any_value(F.struct(*bronze.columns)).alias("old")).where("rows = 1")
+    both = latest.join(held, KEY, "left")
+    old = {c: F.col("old").getField(c) for c in bronze.columns}
+    new = old | {KEY: F.col(KEY)} | {a: F.coalesce(F.col(a), old[a]).cast(bronze.schema[a].dataType) for a in ATTRIBUTES}
+    before, after = (F.struct(*[v.alias(c) for c, v in row.items()], F.lit(k).alias(AFTER)) for k, row in enumerate((old, new)))
+    return both.select(F.inline(F.array_compact(F.array(F.when(F.col("old").isNotNull(), before), after))))
 
 
 def rescore_changed(spark: SparkSession, bronze: DataFrame, changes: DataFrame, model_uri: str) -> DataFrame:

@@ -58,3 +58,20 @@ def test_rescoring_uses_what_was_saved(spark, small_dir):
     assert len(alone) == 5
     for k, r in alone.items():
         assert r.probability_before == r.probability_after == together[k]
+
+
+def test_rows_of_changed_customers_take_two_joins(spark):
+    values = "gender string, Contract string, PaymentMethod string, MonthlyCharges double, tenure int"
+    bronze = spark.createDataFrame([("a", "F", "year", "card", 1.0, 2), ("a", "F", "year", "card", 1.0, 2), ("b", "F", "year", "card", 1.0, 2),
+                                    ("b", "M", "year", "card", 1.0, 2)], f"customerID string, {values}")
+    changes = spark.createDataFrame([(i, i, c, "M", None, None, None, 5) for i, c in enumerate("abc")], f"update_id int, updated_at int, customerID string, {values}")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = rescoring.changed_customers(bronze, changes)
+        assert rows._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == 2
+        assert sorted(map(tuple, rows.collect()), key=lambda r: (r[0], r[-1])) == [
+            ("a", "F", "year", "card", 1.0, 2, 0), ("a", "M", "year", "card", 1.0, 5, 1),
+            ("b", "M", None, None, None, 5, 1), ("c", "M", None, None, None, 5, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
